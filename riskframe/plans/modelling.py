@@ -13,7 +13,7 @@ side and a rerun reproduces every model input exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import metrics as M
@@ -148,8 +148,6 @@ def tune_majority_share(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     # Five rows: the window below ranks a handful of rows in one task.
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("area_under_roc").desc_nulls_last(), F.col("majority_share").asc_nulls_last())
     return result.withColumn("best", F.row_number().over(w) == 1).select(
         "majority_share", "area_under_roc", "area_under_pr", "f1", "tp", "tn", "fp", "fn", "best"
