@@ -54,7 +54,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _value_rows(table: str, df: DataFrame) -> DataFrame:
+def value_rows(table: str, df: DataFrame) -> DataFrame:
     cells = F.array(*[
         F.struct(F.lit(i + 1).alias("position"), value_text(df, c).alias("value")) for i, c in enumerate(df.columns)
     ])
@@ -67,7 +67,7 @@ def column_counts(tables: Mapping[str, DataFrame], distinct: bool = True) -> Dat
     if distinct:
         values = None
         for t, df in tables.items():
-            v = _value_rows(t, df)
+            v = value_rows(t, df)
             values = v if values is None else values.unionByName(v)
         per_value = values.groupBy("table_name", "position", "value").agg(F.count(F.lit(1)).alias("_n"))
         return per_value.groupBy("table_name", "position").agg(
@@ -133,7 +133,7 @@ def approx_profile_tables(
     aggregation collapses their few values on each task."""
     values = None
     for t, df in tables.items():
-        v = _value_rows(t, df)
+        v = value_rows(t, df)
         values = v if values is None else values.unionByName(v)
     # One row per column: small, and read twice below.
     sketch = values.groupBy("table_name", "position").agg(

@@ -142,3 +142,52 @@ SELECT ids.SK_ID_CURR,
        CAST(COALESCE(s.late, 0) AS DOUBLE) / NULLIF(COALESCE(s.n, 0), 0) AS late_loan_ratio
 FROM ids LEFT JOIN s ON ids.SK_ID_CURR = s.SK_ID_CURR
 """
+
+
+SAMPLE_COLUMNS = (H.KEY, "SK_ID_BUREAU", "CREDIT_ACTIVE", "DAYS_CREDIT", H.OVERDUE)
+APPLICANT_SAMPLE_FRACTION = 0.001
+APPLICANT_SAMPLE_SALT = "applicant-sample"
+
+
+def sample_applicants_with_history(
+    spark: SparkSession, data_dir: str, fraction: float = APPLICANT_SAMPLE_FRACTION
+) -> DataFrame:
+    """Choose each labelled applicant independently with probability
+    ``fraction`` (a repeatable draw from the applicant id) and keep every
+    outside-credit row of the chosen ones.  The chosen applicants and their
+    credit rows are both written; the credit rows are returned."""
+    from riskframe.operators.sampling import bernoulli_sample
+
+    applicants = read_table(spark, data_dir, "application_train").select(H.KEY)
+    chosen = bernoulli_sample(applicants, H.KEY, fraction, salt=APPLICANT_SAMPLE_SALT)
+    out = output_dir(spark, "sample_applicants_with_history")
+    chosen.write.mode("overwrite").parquet(f"{out}/applicants")
+    stored = spark.read.parquet(f"{out}/applicants")
+    bureau = read_table(spark, data_dir, "bureau").select(*SAMPLE_COLUMNS)
+    H.restrict_to_keys(bureau, stored).write.mode("overwrite").parquet(f"{out}/bureau")
+    return spark.read.parquet(f"{out}/bureau")
+
+
+SAMPLE_APPLICANTS_WITH_HISTORY_SQL = f"""
+SELECT b.SK_ID_CURR, b.SK_ID_BUREAU, b.CREDIT_ACTIVE, b.DAYS_CREDIT, b.CREDIT_DAY_OVERDUE
+FROM bureau b
+WHERE b.SK_ID_CURR IN (
+  SELECT SK_ID_CURR FROM application_train
+  WHERE CAST(('0x' || substr(md5('{APPLICANT_SAMPLE_SALT}:' || CAST(SK_ID_CURR AS VARCHAR)), 1, 8)) AS BIGINT)
+        / 4294967296.0 < {APPLICANT_SAMPLE_FRACTION}
+)
+"""
+
+
+def dump_rows_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outside-credit row, repeats kept, as one JSON text line (nulls
+    written as JSON null), saved as text files; returns the saved lines.
+
+    Each run writes a new, time-stamped folder under the job's output
+    folder, so the newest folder replaces the earlier output for readers
+    while nothing written before is deleted."""
+    from riskframe.sources.text_files import rows_as_json_lines, write_lines
+
+    path = output_dir(spark, "dump_rows_as_text")
+    write_lines(rows_as_json_lines(read_table(spark, data_dir, "bureau"), keep_nulls=True), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))

@@ -1,0 +1,75 @@
+"""A Parquet table that is replaced by whole versions, with a record of the
+input batches each version applied.
+
+Layout under ``root``:
+
+* ``data/version=<n>/attempt=<id>/``: the rows of version ``n`` as written
+  by one attempt (partition pruning reads only the current one);
+* ``applied/``: one row per applied batch, ``(batch_id, version, attempt)``.
+
+A new version is written in full before its batch is recorded, so a job
+that dies half way leaves the previous version current and the batch
+unrecorded; running it again redoes the batch under a new attempt id, and
+the unrecorded attempt is never read.  A batch that is already
+recorded is skipped, which makes reruns change nothing.  Nothing is ever
+deleted: older versions stay readable until the owner prunes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "version"
+ATTEMPT = "attempt"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _applied(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/applied")
+        except AnalysisException:
+            return None
+
+    def _latest(self):
+        applied = self._applied()
+        if applied is None:
+            return None
+        return applied.orderBy(F.col(VERSION).desc()).select(VERSION, ATTEMPT).first()
+
+    def current_version(self) -> int | None:
+        latest = self._latest()
+        return None if latest is None else latest[VERSION]
+
+    def has_batch(self, batch_id: str) -> bool:
+        applied = self._applied()
+        return applied is not None and applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def current(self) -> DataFrame | None:
+        """The rows of the current version, or None before the first."""
+        latest = self._latest()
+        if latest is None:
+            return None
+        data = self.spark.read.parquet(f"{self.root}/data")
+        chosen = (F.col(VERSION) == latest[VERSION]) & (F.col(ATTEMPT) == latest[ATTEMPT])
+        return data.where(chosen).drop(VERSION, ATTEMPT)
+
+    def commit(self, rows: DataFrame, batch_id: str) -> int:
+        """Write ``rows`` as the next version and record ``batch_id``."""
+        version = (self.current_version() or 0) + 1
+        attempt = "a" + uuid.uuid4().hex  # never read as a number by partition discovery
+        rows.withColumn(VERSION, F.lit(version)).withColumn(ATTEMPT, F.lit(attempt)).write.mode("append").partitionBy(
+            VERSION, ATTEMPT
+        ).parquet(f"{self.root}/data")
+        record = self.spark.createDataFrame(
+            [(str(batch_id), version, attempt)], "batch_id string, version int, attempt string"
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/applied")
+        return version
