@@ -19,10 +19,12 @@ number of leaves, fixed by a parameter, never by the data.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,13 @@ SAMPLE_ROWS = 20_000
 LEAF_ROWS = 2_000
 MAX_LEAVES = 4_096
 DUPLICATE_SALTS = 32
+# Largest rows x leaves x dimensions block of box distances held at once.
+BOX_CELLS = 4_000_000
+
+# The tree walks below run inside Python tasks; shipping this module's
+# functions with the task means executors need not have the package
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class KdTree:
@@ -143,11 +152,16 @@ def visits(queries: DataFrame, tree: dict[str, np.ndarray], columns: Sequence[st
         for pdf in batches:
             if pdf.empty:
                 continue
-            dist = box_distance(tree, _features(pdf, cols))
+            x = _features(pdf, cols)
+            ids = pdf["query_id"].to_numpy()
             bound = pdf["_bound"].to_numpy(dtype=np.float64)
             slack = np.where(np.isfinite(bound), bound * 1e-9 + 1e-12, 0.0)
-            q, leaf = np.nonzero(dist <= (bound + slack)[:, None])
-            yield pd.DataFrame({"query_id": pdf["query_id"].to_numpy()[q], "_leaf": leaf.astype(np.int64)})
+            step = max(1, BOX_CELLS // max(1, tree["lo"].size))
+            for start in range(0, len(x), step):
+                end = start + step
+                dist = box_distance(tree, x[start:end])
+                q, leaf = np.nonzero(dist <= (bound[start:end] + slack[start:end])[:, None])
+                yield pd.DataFrame({"query_id": ids[start:end][q], "_leaf": leaf.astype(np.int64)})
 
     return queries.select("query_id", "_bound", *cols).mapInPandas(expand, schema)
 
