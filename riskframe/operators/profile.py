@@ -62,8 +62,9 @@ def value_rows(table: str, df: DataFrame) -> DataFrame:
 
 
 def column_counts(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
-    """(table_name, position, unique_count, missing_values) for each column
-    that has rows.  ``unique_count`` is null when ``distinct`` is off."""
+    """(table_name, position, unique_count, missing_values, rows) for each
+    column that has rows; ``rows`` is the table's row count, taken from the
+    same pass.  ``unique_count`` is null when ``distinct`` is off."""
     if distinct:
         values = None
         for t, df in tables.items():
@@ -73,13 +74,14 @@ def column_counts(tables: Mapping[str, DataFrame], distinct: bool = True) -> Dat
         return per_value.groupBy("table_name", "position").agg(
             F.count(F.lit(1)).alias("unique_count"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("missing_values"),
+            F.sum("_n").cast("long").alias("rows"),
         )
     parts = []
     for t, df in tables.items():
         aggs = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"m{i}") for i, c in enumerate(df.columns)]
-        row = df.agg(*aggs)
+        row = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
         cells = F.array(*[
-            F.struct(F.lit(i + 1).alias("position"), F.col(f"m{i}").alias("missing_values"))
+            F.struct(F.lit(i + 1).alias("position"), F.col(f"m{i}").alias("missing_values"), F.col("_rows").alias("rows"))
             for i in range(len(df.columns))
         ])
         parts.append(row.select(F.lit(t).alias("table_name"), F.inline(cells)))
@@ -103,10 +105,13 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame], distinc
     and percentage = 100 * missing / rows (2 places, null for no rows)."""
     columns = schema_columns(spark, tables)
     counts = column_counts(tables, distinct)
-    rows = table_row_counts(tables)
+    # Every column of a table carries the same row count; a table without
+    # rows has no counts at all and gets 0.
+    rows = counts.groupBy("table_name").agg(F.max("rows").alias("rows"))
     joined = (
-        columns.join(F.broadcast(rows), "table_name")
-        .join(counts, ["table_name", "position"], "left")
+        columns.join(rows, "table_name", "left")
+        .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)))
+        .join(counts.drop("rows"), ["table_name", "position"], "left")
         .select(
             "table_name",
             "column_name",
