@@ -144,6 +144,7 @@ def approx_profile_tables(
     sketch = values.groupBy("table_name", "position").agg(
         F.approx_count_distinct("value", rsd).alias("estimate"),
         F.count_if(F.col("value").isNull()).alias("missing_values"),
+        F.count(F.lit(1)).alias("rows"),
     ).cache()
     small = [
         (r.table_name, r.position)
@@ -166,9 +167,14 @@ def approx_profile_tables(
             values.groupBy("table_name", "position", "value").agg(F.count(F.lit(1)).alias("_n"))
             .groupBy("table_name", "position").agg(F.count(F.lit(1)).cast("double").alias("exact"))
         )
-    rows = table_row_counts(tables)
+    rows = sketch.groupBy("table_name").agg(F.max("rows").alias("rows"))
     estimate = F.col("estimate").cast("double") + F.when(F.col("missing_values") > 0, F.lit(1.0)).otherwise(F.lit(0.0))
-    out = schema_columns(spark, tables).join(F.broadcast(rows), "table_name").join(sketch, ["table_name", "position"], "left")
+    out = (
+        schema_columns(spark, tables)
+        .join(rows, "table_name", "left")
+        .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)))
+        .join(sketch.drop("rows"), ["table_name", "position"], "left")
+    )
     if exact is not None:
         out = out.join(exact, ["table_name", "position"], "left")
         approx = F.coalesce(F.col("exact"), estimate)
