@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.runtime import cut_lineage
+
 PROFILE_COLUMNS = ("ordinal", "table_name", "column_name", "position", "unique_count", "missing_values", "percentage")
 
 
@@ -140,12 +142,13 @@ def approx_profile_tables(
     for t, df in tables.items():
         v = value_rows(t, df)
         values = v if values is None else values.unionByName(v)
-    # One row per column: small, and read twice below.
-    sketch = values.groupBy("table_name", "position").agg(
+    # One row per column: small, and read twice below, so it is saved once
+    # in the checkpoint folder instead of being recomputed or held in memory.
+    sketch = cut_lineage(values.groupBy("table_name", "position").agg(
         F.approx_count_distinct("value", rsd).alias("estimate"),
         F.count_if(F.col("value").isNull()).alias("missing_values"),
         F.count(F.lit(1)).alias("rows"),
-    ).cache()
+    ))
     small = [
         (r.table_name, r.position)
         for r in sketch.where(F.col("estimate") <= exact_below).select("table_name", "position").collect()
