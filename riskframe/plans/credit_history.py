@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import history as H
+from riskframe.plans.sqlparts import uniform
 from riskframe.runtime import output_dir
 from riskframe.sources.tables import read_table
 
@@ -173,8 +174,7 @@ SELECT b.SK_ID_CURR, b.SK_ID_BUREAU, b.CREDIT_ACTIVE, b.DAYS_CREDIT, b.CREDIT_DA
 FROM bureau b
 WHERE b.SK_ID_CURR IN (
   SELECT SK_ID_CURR FROM application_train
-  WHERE CAST(('0x' || substr(md5('{APPLICANT_SAMPLE_SALT}:' || CAST(SK_ID_CURR AS VARCHAR)), 1, 8)) AS BIGINT)
-        / 4294967296.0 < {APPLICANT_SAMPLE_FRACTION}
+  WHERE {uniform(APPLICANT_SAMPLE_SALT, "SK_ID_CURR")} < {APPLICANT_SAMPLE_FRACTION}
 )
 """
 

@@ -22,6 +22,7 @@ from riskframe.operators import sampling as S
 from riskframe.operators.features import COMPACT_FEATURES, LABEL, complete_rows, compact_features
 from riskframe.operators.history import KEY
 from riskframe.plans.feature_tables import _applications, _bureau, training_features
+from riskframe.plans.sqlparts import compact_features_sql, uniform
 from riskframe.runtime import output_dir
 from riskframe.sources.reports import write_csv
 from riskframe.sources.tables import read_table
@@ -54,17 +55,45 @@ def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> Da
     return S.bernoulli_sample(read_table(spark, data_dir, "application_train"), KEY, fraction)
 
 
+SAMPLE_ROWS_SQL = f"SELECT * FROM application_train WHERE {uniform(S.SAMPLE_SALT, 'SK_ID_CURR')} < 0.1"
+
+
 def train_test_split(spark: SparkSession, data_dir: str, weights=(0.8, 0.2)) -> DataFrame:
     """Each labelled feature row on side 'train' or 'test' by weight."""
     return S.split(training_features(spark, data_dir).select(KEY, LABEL), KEY, weights)
 
 
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT SK_ID_CURR, TARGET,
+       CASE WHEN {uniform(S.SPLIT_SALT, 'SK_ID_CURR')} < 0.8 THEN 'train' ELSE 'test' END AS side
+FROM ({compact_features_sql()})
+"""
+
+
 def undersample_training(spark: SparkSession, data_dir: str, share: float = 0.8) -> DataFrame:
     """Every TARGET-1 feature row and enough TARGET-0 rows for the majority
     to make up ``share`` of the result."""
     return S.undersample(training_features(spark, data_dir), KEY, share)
 
 
+def _undersample_sql(share: float) -> str:
+    keep = (
+        f"LEAST(COALESCE(({share!r} * c.n1) / NULLIF({1.0 - share!r} * c.n0, 0), 1.0), 1.0)"
+    )
+    return f"""
+WITH f AS ({compact_features_sql()}),
+c AS (SELECT CAST(COUNT(*) FILTER (WHERE TARGET = 0) AS DOUBLE) AS n0,
+             CAST(COUNT(*) FILTER (WHERE TARGET = 1) AS DOUBLE) AS n1 FROM f)
+SELECT f.EXT_SOURCE_1, f.EXT_SOURCE_2, f.EXT_SOURCE_3, f.late_loan_ratio, f.avg_DAYS_CREDIT,
+       f.credit_over_income, f.TARGET, f.SK_ID_CURR
+FROM f, c
+WHERE f.TARGET = 1 OR (f.TARGET = 0 AND {uniform(S.UNDERSAMPLE_SALT, 'f.SK_ID_CURR')} < {keep})
+"""
+
+
+UNDERSAMPLE_TRAINING_SQL = _undersample_sql(0.8)
+
+
 def undersample_audit(spark: SparkSession, data_dir: str, share: float = 0.8) -> DataFrame:
     """Class counts before and after ``undersample_training`` and the
     majority share reached."""

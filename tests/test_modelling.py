@@ -88,3 +88,15 @@ def test_forest_beats_majority_guess_on_held_out_rows(spark, sf001):
     if pos and neg:
         wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
         assert wins / (len(pos) * len(neg)) > 0.5
+
+
+def test_draws_match_sql(spark, sf001, odd):
+    from riskframe.plans import credit_history
+    from tests.oracle import assert_matches
+
+    for d in (sf001, odd):
+        assert_matches(modelling.sample_rows(spark, d), d, modelling.SAMPLE_ROWS_SQL)
+        assert_matches(modelling.train_test_split(spark, d), d, modelling.TRAIN_TEST_SPLIT_SQL)
+        assert_matches(modelling.undersample_training(spark, d), d, modelling.UNDERSAMPLE_TRAINING_SQL)
+        assert_matches(credit_history.sample_applicants_with_history(spark, d), d,
+                       credit_history.SAMPLE_APPLICANTS_WITH_HISTORY_SQL)
