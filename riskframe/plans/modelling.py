@@ -76,10 +76,12 @@ def undersample_training(spark: SparkSession, data_dir: str, share: float = 0.8)
     return S.undersample(training_features(spark, data_dir), KEY, share)
 
 
+def _keep_fraction_sql(share: float) -> str:
+    return f"LEAST(COALESCE(({share!r} * c.n1) / NULLIF({1.0 - share!r} * c.n0, 0), 1.0), 1.0)"
+
+
 def _undersample_sql(share: float) -> str:
-    keep = (
-        f"LEAST(COALESCE(({share!r} * c.n1) / NULLIF({1.0 - share!r} * c.n0, 0), 1.0), 1.0)"
-    )
+    keep = _keep_fraction_sql(share)
     return f"""
 WITH f AS ({compact_features_sql()}),
 c AS (SELECT CAST(COUNT(*) FILTER (WHERE TARGET = 0) AS DOUBLE) AS n0,
@@ -101,6 +103,19 @@ def undersample_audit(spark: SparkSession, data_dir: str, share: float = 0.8) ->
     return S.audit(features, S.undersample(features, KEY, share))
 
 
+UNDERSAMPLE_AUDIT_SQL = f"""
+WITH b AS ({compact_features_sql()}), a AS ({_undersample_sql(0.8)})
+SELECT CAST((SELECT COUNT(*) FROM b) AS BIGINT) AS total_before,
+       CAST((SELECT COUNT(*) FROM b WHERE TARGET = 0) AS BIGINT) AS zeros_before,
+       CAST((SELECT COUNT(*) FROM b WHERE TARGET = 1) AS BIGINT) AS ones_before,
+       CAST((SELECT COUNT(*) FROM a) AS BIGINT) AS total_after,
+       CAST((SELECT COUNT(*) FROM a WHERE TARGET = 0) AS BIGINT) AS zeros_after,
+       CAST((SELECT COUNT(*) FROM a WHERE TARGET = 1) AS BIGINT) AS ones_after,
+       ROUND((SELECT COUNT(*) FROM a WHERE TARGET = 0) * 100.0 / NULLIF((SELECT COUNT(*) FROM a), 0), 4)
+         AS majority_pct_after
+"""
+
+
 def rebalance_training_set(spark: SparkSession, data_dir: str, share: float = TREE_SHARE) -> DataFrame:
     """80/20 split with the training side undersampled to ``share``.
     Writes the kept training rows, the test rows and the class counts
@@ -118,6 +133,23 @@ def rebalance_training_set(spark: SparkSession, data_dir: str, share: float = TR
     return rows.select(KEY, LABEL, "side", "kept")
 
 
+REBALANCE_TRAINING_SET_SQL = f"""
+WITH s AS (
+  SELECT SK_ID_CURR, TARGET,
+         CASE WHEN {uniform(S.SPLIT_SALT, 'SK_ID_CURR')} < 0.8 THEN 'train' ELSE 'test' END AS side
+  FROM ({compact_features_sql()})
+),
+c AS (SELECT CAST(COUNT(*) FILTER (WHERE TARGET = 0) AS DOUBLE) AS n0,
+             CAST(COUNT(*) FILTER (WHERE TARGET = 1) AS DOUBLE) AS n1 FROM s WHERE side = 'train')
+SELECT s.SK_ID_CURR, s.TARGET, s.side,
+       CASE WHEN s.side = 'test' THEN TRUE
+            WHEN s.TARGET = 1 THEN TRUE
+            WHEN s.TARGET = 0 THEN {uniform(S.UNDERSAMPLE_SALT, 's.SK_ID_CURR')} < {_keep_fraction_sql(TREE_SHARE)}
+            ELSE FALSE END AS kept
+FROM s, c
+"""
+
+
 # ------------------------------------------------------------------- models
 
 def model_sides(features: DataFrame, share: float | None, columns=COMPACT_FEATURES) -> tuple[DataFrame, DataFrame]:

@@ -98,5 +98,7 @@ def test_draws_match_sql(spark, sf001, odd):
         assert_matches(modelling.sample_rows(spark, d), d, modelling.SAMPLE_ROWS_SQL)
         assert_matches(modelling.train_test_split(spark, d), d, modelling.TRAIN_TEST_SPLIT_SQL)
         assert_matches(modelling.undersample_training(spark, d), d, modelling.UNDERSAMPLE_TRAINING_SQL)
+        assert_matches(modelling.undersample_audit(spark, d), d, modelling.UNDERSAMPLE_AUDIT_SQL)
+        assert_matches(modelling.rebalance_training_set(spark, d), d, modelling.REBALANCE_TRAINING_SET_SQL)
         assert_matches(credit_history.sample_applicants_with_history(spark, d), d,
                        credit_history.SAMPLE_APPLICANTS_WITH_HISTORY_SQL)
