@@ -121,6 +121,34 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _category_indexes_sql() -> str:
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in CATEGORY_COLUMNS)
+    cells = "\n  UNION ALL\n  ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM r" for c in CATEGORY_COLUMNS
+    )
+    one_hot = ", ".join(f"'{c}'" for c in ONE_HOT_COLUMNS)
+    return f"""
+WITH r AS (
+  SELECT * FROM application_train
+  WHERE {complete} AND SK_ID_CURR IN (SELECT SK_ID_CURR FROM bureau)
+),
+cells AS (
+  {cells}
+),
+counts AS (SELECT column_name, value, CAST(COUNT(*) AS BIGINT) AS frequency FROM cells GROUP BY column_name, value)
+SELECT column_name, value,
+       CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY frequency DESC, value ASC) - 1 AS INTEGER)
+         AS category_index,
+       frequency,
+       CASE WHEN column_name IN ({one_hot})
+            THEN CAST(COUNT(*) OVER (PARTITION BY column_name) - 1 AS INTEGER) END AS width
+FROM counts
+"""
+
+
+CATEGORY_INDEXES_SQL = _category_indexes_sql()
+
+
 def _fit_naive_bayes(train: DataFrame, vector: str):
     return ML.fit(ML.naive_bayes(), ML.array_features(train, vector))
 

@@ -58,3 +58,10 @@ def test_compact_features_edge_rows(spark):
     assert rows[1].credit_over_income is None
     assert rows[2].EXT_SOURCE_1 == pytest.approx(0.61) and rows[2].credit_over_income == 4.0
     assert rows[3].credit_over_income is None and rows[3].late_loan_ratio == 0.0
+
+
+def test_category_indexes_match_sql(spark, sf001, odd):
+    from riskframe.plans import wide_features as W
+
+    for d in (sf001, odd):
+        assert_matches(W.category_indexes(spark, d), d, W.CATEGORY_INDEXES_SQL)
