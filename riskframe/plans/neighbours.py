@@ -12,6 +12,7 @@ from riskframe.operators.features import COMPACT_FEATURES, LABEL
 from riskframe.operators.history import KEY
 from riskframe.plans.feature_tables import scoring_features
 from riskframe.plans.modelling import stored_features
+from riskframe.plans.sqlparts import compact_features_sql, uniform
 
 FEATURES = list(COMPACT_FEATURES)
 
@@ -39,6 +40,54 @@ def classify_held_out(features: DataFrame, exact: bool = True) -> DataFrame:
     )
 
 
+def _knn_sql() -> str:
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in FEATURES)
+    squares = " + ".join(f"(q.{c} - c.{c}) * (q.{c} - c.{c})" for c in FEATURES)
+    return f"""
+WITH s AS (
+  SELECT *, CASE WHEN {uniform(S.SPLIT_SALT, 'SK_ID_CURR')} < 0.8 THEN 'train' ELSE 'test' END AS side
+  FROM ({compact_features_sql()})
+),
+q AS (SELECT * FROM s WHERE side = 'test' AND {complete}),
+c AS (SELECT * FROM s WHERE side = 'train' AND {complete}),
+p AS (
+  SELECT q.SK_ID_CURR AS query_id, c.SK_ID_CURR AS neighbor_id, CAST(c.TARGET AS INTEGER) AS neighbor_label,
+         CAST(q.TARGET AS INTEGER) AS query_label, sqrt({squares}) AS distance
+  FROM q CROSS JOIN c
+),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id) AS rank FROM p),
+k AS (SELECT *, AVG(CAST(neighbor_label AS DOUBLE)) OVER (PARTITION BY query_id) AS score FROM r WHERE rank <= 5)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance, neighbor_label, query_label, score,
+       CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS prediction
+FROM k
+"""
+
+
+def _knn_score_sql() -> str:
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in FEATURES)
+    squares = " + ".join(f"(q.{c} - c.{c}) * (q.{c} - c.{c})" for c in FEATURES)
+    return f"""
+WITH q AS (SELECT * FROM ({compact_features_sql('application_test', labelled=False)}) WHERE {complete}),
+c AS (SELECT * FROM ({compact_features_sql()}) WHERE {complete}),
+p AS (
+  SELECT q.SK_ID_CURR AS query_id, c.SK_ID_CURR AS neighbor_id, CAST(c.TARGET AS INTEGER) AS neighbor_label,
+         sqrt({squares}) AS distance
+  FROM q CROSS JOIN c
+),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id) AS rank FROM p),
+k AS (SELECT *, AVG(CAST(neighbor_label AS DOUBLE)) OVER (PARTITION BY query_id) AS score FROM r WHERE rank <= 5)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance, neighbor_label, score,
+       CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS prediction
+FROM k
+"""
+
+
+# Brute force over every query and candidate pair: statements of the
+# results for small tables, not a way to compute them.
+KNN_CLASSIFY_SQL = _knn_sql()
+KNN_SCORE_APPLICATIONS_SQL = _knn_score_sql()
+
+
 def knn_predictions(spark: SparkSession, features: DataFrame) -> DataFrame:
     """One (SK_ID_CURR, TARGET, score, prediction) row per held-out query."""
     found = classify_held_out(features)

@@ -102,3 +102,12 @@ def test_draws_match_sql(spark, sf001, odd):
         assert_matches(modelling.rebalance_training_set(spark, d), d, modelling.REBALANCE_TRAINING_SET_SQL)
         assert_matches(credit_history.sample_applicants_with_history(spark, d), d,
                        credit_history.SAMPLE_APPLICANTS_WITH_HISTORY_SQL)
+
+
+def test_knn_jobs_match_brute_force_sql(spark, sf001, odd):
+    from riskframe.plans import neighbours
+    from tests.oracle import assert_matches
+
+    for d in (sf001, odd):
+        assert_matches(neighbours.knn_classify(spark, d), d, neighbours.KNN_CLASSIFY_SQL)
+        assert_matches(neighbours.knn_score_applications(spark, d), d, neighbours.KNN_SCORE_APPLICATIONS_SQL)
