@@ -149,6 +149,53 @@ FROM counts
 CATEGORY_INDEXES_SQL = _category_indexes_sql()
 
 
+def _wide_features_sql() -> str:
+    from riskframe.plans.sqlparts import num
+
+    complete = " AND ".join(f"a.{c} IS NOT NULL" for c in CATEGORY_COLUMNS)
+    joins = "\n".join(
+        f"JOIN idx i{n} ON i{n}.column_name = '{c}' AND i{n}.value = CAST(a.{c} AS VARCHAR)"
+        for n, c in enumerate(CATEGORY_COLUMNS)
+    )
+    indexed = ", ".join(
+        f"CAST(i{n}.category_index AS DOUBLE) AS {c}_index"
+        for n, c in enumerate(CATEGORY_COLUMNS) if c in INDEXED_COLUMNS
+    )
+    vectors = ", ".join(
+        f"list_transform(range(w{n}.width), lambda x: CASE WHEN x = i{n}.category_index THEN 1.0 ELSE 0.0 END) AS {c}_vec"
+        for n, c in enumerate(CATEGORY_COLUMNS) if c in ONE_HOT_COLUMNS
+    )
+    width_joins = "\n".join(
+        f"JOIN (SELECT DISTINCT width FROM idx WHERE column_name = '{c}') w{n} ON TRUE"
+        for n, c in enumerate(CATEGORY_COLUMNS) if c in ONE_HOT_COLUMNS
+    )
+    casts = ", ".join(f"{num('a.' + c)} AS {c}" for c in CAST_COLUMNS)
+    return f"""
+WITH idx AS ({CATEGORY_INDEXES_SQL}),
+h AS (
+  SELECT SK_ID_CURR,
+         AVG(CAST(CREDIT_DAY_OVERDUE AS DOUBLE)) AS avg_CREDIT_DAY_OVERDUE,
+         CAST(MIN(DAYS_CREDIT) AS DOUBLE) AS min_DAYS_CREDIT,
+         CAST(MAX(DAYS_CREDIT) AS DOUBLE) AS max_DAYS_CREDIT,
+         AVG(CAST(DAYS_CREDIT AS DOUBLE)) AS avg_DAYS_CREDIT,
+         CAST(COUNT(*) FILTER (WHERE CREDIT_DAY_OVERDUE > 0) AS DOUBLE) / COUNT(*) AS late_loan_ratio
+  FROM bureau GROUP BY SK_ID_CURR
+)
+SELECT a.SK_ID_CURR, a.TARGET, {casts},
+       h.avg_CREDIT_DAY_OVERDUE, h.min_DAYS_CREDIT, h.max_DAYS_CREDIT, h.avg_DAYS_CREDIT, h.late_loan_ratio,
+       {indexed},
+       {vectors}
+FROM application_train a
+JOIN h ON h.SK_ID_CURR = a.SK_ID_CURR
+{joins}
+{width_joins}
+WHERE {complete}
+"""
+
+
+BUILD_WIDE_FEATURES_SQL = _wide_features_sql()
+
+
 def _fit_naive_bayes(train: DataFrame, vector: str):
     return ML.fit(ML.naive_bayes(), ML.array_features(train, vector))
 

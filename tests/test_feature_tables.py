@@ -65,3 +65,10 @@ def test_category_indexes_match_sql(spark, sf001, odd):
 
     for d in (sf001, odd):
         assert_matches(W.category_indexes(spark, d), d, W.CATEGORY_INDEXES_SQL)
+
+
+def test_wide_features_match_sql(spark, sf001, odd):
+    from riskframe.plans import wide_features as W
+
+    for d in (sf001, odd):
+        assert_matches(W.build_wide_features(spark, d), d, W.BUILD_WIDE_FEATURES_SQL)
