@@ -111,3 +111,16 @@ def test_knn_jobs_match_brute_force_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_matches(neighbours.knn_classify(spark, d), d, neighbours.KNN_CLASSIFY_SQL)
         assert_matches(neighbours.knn_score_applications(spark, d), d, neighbours.KNN_SCORE_APPLICATIONS_SQL)
+
+
+def test_tuning_and_comparison_report_every_candidate(spark, sf001):
+    tuned = modelling.tune_majority_share(spark, sf001).collect()
+    assert len(tuned) == len(modelling.SHARES_TO_TUNE)
+    assert sum(r.best for r in tuned) == 1
+    best = max(tuned, key=lambda r: (r.area_under_roc if r.area_under_roc is not None else -1.0))
+    assert [r for r in tuned if r.best][0].area_under_roc == best.area_under_roc
+    compared = {r.model: r for r in modelling.compare_models(spark, sf001).collect()}
+    assert set(compared) == {"decision_tree", "random_forest", "linear_svm", "naive_bayes", "knn_classify"}
+    for r in compared.values():
+        assert r.status == "ok", r.error
+        assert r.tp + r.tn + r.fp + r.fn > 0
