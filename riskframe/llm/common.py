@@ -22,6 +22,9 @@ WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)
 )
 
+# For words that end at spaces and line feeds only.
+LINE_FEED_TO_SPACE = bytes(0x20 if b == 0x0A else b for b in range(256))
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and return the table read back.

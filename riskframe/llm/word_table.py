@@ -17,10 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from riskframe.llm.common import chunks, filled_text, split_words, translated
-
-# Words end at spaces and line feeds; all other characters belong to them.
-LINE_FEED_TO_SPACE = bytes(0x20 if b == 0x0A else b for b in range(256))
+from riskframe.llm.common import LINE_FEED_TO_SPACE, chunks, filled_text, split_words, translated
 
 WordWork = Callable[[], Callable[[list[str]], list[np.ndarray]]]
 
