@@ -22,7 +22,7 @@ from riskframe.sources.tables import read_table
 
 # Classes of bytes whose shares describe a text.
 BYTE_CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".,;:'\"-", b"!?", b"|", b"#$%&*+/<=>@[\\]^_`{}~()"]
-FEATURES = [*(f"bytes_{i}" for i in range(len(BYTE_CLASSES))), "repeated", "distinct", "commonest", "word_length", "log_words"]
+FEATURES = [*(f"bytes_{i}" for i in range(len(BYTE_CLASSES))), "repeated", "distinct", "commonest", "word_length"]
 
 
 def text_signs(texts: pa.Array) -> np.ndarray:
@@ -46,7 +46,7 @@ def text_signs(texts: pa.Array) -> np.ndarray:
     np.maximum.at(commonest, of, times)
     some = np.maximum(count, 1)
     signs = [np.bincount(rows[1:][same], minlength=len(texts)) / some, np.bincount(of, minlength=len(texts)) / some, commonest / some]
-    return np.column_stack([shares, *signs, np.minimum(sizes / some, 50), np.log1p(count)])
+    return np.column_stack([shares, *signs, np.minimum(sizes / some, 50)])
 
 
 def add_signs(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
