@@ -57,7 +57,7 @@ def shingle_counts(rows: np.ndarray, words: np.ndarray, n: int) -> tuple[np.ndar
     value = np.zeros(len(words) + WORDS, np.uint64)
     for k in range(WORDS):
         # Words of the next text do not count.
-        shifted, same = words[k:], rows[k:] == rows[: len(rows) - k]
+        shifted, same = words[k:], rows[k:] == rows[: max(len(rows) - k, 0)]
         value[: len(shifted)] += np.where(same, shifted, 0) * np.uint64(2 * k + 1) + np.uint64(k)
         value[: len(shifted)] = mixed(value[: len(shifted)])
     place = np.arange(len(words)) - first[rows]

@@ -137,7 +137,7 @@ def candidates(text: Column) -> Column:
                 return F.struct(
                     x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end"),
                     F.lit(base).alias("base"), (length * (1 << LABELERS) + cell).alias("cell"),
-                )
+                )
 
             found.append(F.coalesce(F.transform(spans, voted), F.expr("cast(array() as array<struct<start:int,kind:int,end:int,base:boolean,cell:int>>)")))
     return F.array_sort(F.concat(*found))
