@@ -7,7 +7,9 @@ joins every id to its piece of the vocabulary.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from riskframe.llm.word_table import per_distinct_word
+from riskframe.llm.word_table import per_distinct_word, ranges
 from riskframe.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+DECODE_AT_ONCE = 1 << 20  # ids; a longer single list is decoded alone
 
 
 def load_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> Tokenizer:
@@ -32,6 +35,42 @@ def load_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> Tok
     return tokenizer
 
 
+class WordEncoder:
+    """Encodes many words at once; none holds a space."""
+
+    # Words of Latin letters, with at most one full stop or comma behind, are
+    # one or two units to the tokenizer, in any company.
+    SIMPLE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+([.,]?)")
+
+    def __init__(self, settings: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(settings)
+        suffix = json.loads(settings)["model"].get("end_of_word_suffix")
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        pieces = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.last = np.array([bool(suffix) and x.endswith(suffix) for x in pieces])
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each word, all ids)."""
+        found = [self.SIMPLE.fullmatch(w) for w in words]
+        simple = np.array([i for i, m in enumerate(found) if m], np.int64)
+        units = np.cumsum([2 if found[i][1] else 1 for i in simple], dtype=np.int64)
+        together = " ".join([words[i] for i in simple])
+        ids = np.array(self.tokenizer.encode(together, add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(simple) and len(ends) != units[-1]:  # this tokenizer does not mark the ends of such units
+            simple, units, ids = simple[:0], units[:0], ids[:0]
+        sizes, start = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        stops = ends[units - 1]
+        sizes[simple] = np.diff(stops, prepend=0)
+        start[simple] = stops - sizes[simple]
+        others = np.setdiff1d(np.arange(len(words)), simple)
+        single = [x.ids for x in self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)]
+        sizes[others] = [len(x) for x in single]
+        start[others] = len(ids) + np.cumsum(sizes[others]) - sizes[others]
+        return sizes, np.concatenate([ids, np.array([i for x in single for i in x], np.uint32)])[ranges(start, sizes)]
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids) for every row: the ids that the tokenizer gives to the whole
     text, without added special tokens.
@@ -41,13 +80,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", text: str
     """
     settings = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
-    def work():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own = Tokenizer.from_str(settings.value)
-        return lambda words: [np.array(x.ids, "<u4") for x in own.encode_batch_fast(words, add_special_tokens=False)]
+    def work() -> WordEncoder:
+        return WordEncoder(settings.value)
 
-    def finish(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids.astype(np.int32))
+    def finish(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
 
     return per_distinct_word(docs, work, finish, "array<int>", key, text).withColumnRenamed("value", "ids")
 
@@ -66,14 +103,19 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids", into: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(vocabulary.value, pa.string())
         for batch in batches:
-            lists = batch.column(ids)
-            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            flat = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
-            known = (flat >= 0) & (flat < len(pieces))
-            ends = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(sizes)])]
-            joined = pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), pieces.take(pa.array(flat[known]))), " ")
-            joined = pc.if_else(lists.is_valid(), joined, None)
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), joined], [*(f.name for f in kept), into])
+            sizes = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
+            piece = np.cumsum(sizes, dtype=np.int64) // DECODE_AT_ONCE
+            cuts = np.flatnonzero(np.diff(piece)) + 1
+            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                part = batch.slice(start, end - start)
+                lists = part.column(ids)
+                flat = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+                known = (flat >= 0) & (flat < len(pieces))
+                ends = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(sizes[start:end])])]
+                found = pieces.take(pa.array(flat[known]))
+                text = pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), found), " ")
+                columns = [*(part.column(f.name) for f in kept), pc.if_else(lists.is_valid(), text, None)]
+                yield pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), into])
 
     return encoded.mapInArrow(run, T.StructType([*kept, T.StructField(into, T.StringType())]))
 

@@ -73,11 +73,10 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], key: str = "doc_id",
 
     def work():
         count = SharedPrefixes(shared.value)
-        return lambda words: list(np.array([count(WORD_START + w) for w in words], np.uint32)[:, None])
+        return lambda words: (np.ones(len(words), np.int64), np.array([count(WORD_START + w) for w in words], np.uint32))
 
-    def finish(counts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[np.concatenate([[0], ends])]
-        return pa.array(np.diff(sums))
+    def finish(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return pa.array(np.diff(np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[bounds]))
 
     return per_distinct_word(docs, work, finish, "long", key, text).withColumnRenamed("value", "n_tokens")
 
