@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,37 +37,55 @@ def load_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> Tok
 class WordEncoder:
     """Encodes many words at once; none holds a space."""
 
-    # Words of Latin letters, with at most one full stop or comma behind, are
-    # one or two units to the tokenizer, in any company.
-    SIMPLE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+([.,]?)")
+    # Words of Latin letters with at most one full stop or comma behind.  Any
+    # tokenizer of this kind encodes letters and mark apart, the letters
+    # without their case, so that only the letters need encoding.
+    PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?\z"
+    AT_ONCE = 200  # words
 
     def __init__(self, settings: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(settings)
-        suffix = json.loads(settings)["model"].get("end_of_word_suffix")
+        light = json.loads(settings)
+        suffix = light["model"].get("end_of_word_suffix")
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         pieces = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.last = np.array([bool(suffix) and x.endswith(suffix) for x in pieces])
-
-    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Lower-case letters need no normalising and no search for units.
+        light |= {"normalizer": None, "added_tokens": []}
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        light["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}
+        self.light = Tokenizer.from_str(json.dumps(light))
+        # A tokenizer of another kind gives other ids here and gets whole words only.
+        units = [self._letters(["straße"]), self._whole([","]), self._letters(["été"]), self._whole(["."])]
+        self.splits = np.array_equal(np.concatenate([ids for _, ids in units]), self._whole(["Straße, Été."])[1])
+
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [" ".join(words[k : k + self.AT_ONCE]) for k in range(0, len(words), self.AT_ONCE)]
+        ids = [np.array(self.light.encode_batch_fast([x], add_special_tokens=False)[0].ids, np.uint32) for x in parts]
+        flat = np.concatenate([np.zeros(0, np.uint32), *ids])
+        return np.diff(np.flatnonzero(self.last[flat]) + 1, prepend=0), flat
+
+    def _whole(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in words]
+        return np.array([len(x) for x in ids], np.int64), np.array([i for x in ids for i in x], np.uint32)
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each word, all ids)."""
-        found = [self.SIMPLE.fullmatch(w) for w in words]
-        simple = np.array([i for i, m in enumerate(found) if m], np.int64)
-        units = np.cumsum([2 if found[i][1] else 1 for i in simple], dtype=np.int64)
-        together = " ".join([words[i] for i in simple])
-        ids = np.array(self.tokenizer.encode(together, add_special_tokens=False).ids, np.uint32)
-        ends = np.flatnonzero(self.last[ids]) + 1
-        if len(simple) and len(ends) != units[-1]:  # this tokenizer does not mark the ends of such units
-            simple, units, ids = simple[:0], units[:0], ids[:0]
-        sizes, start = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        stops = ends[units - 1]
-        sizes[simple] = np.diff(stops, prepend=0)
-        start[simple] = stops - sizes[simple]
-        others = np.setdiff1d(np.arange(len(words)), simple)
-        single = [x.ids for x in self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)]
-        sizes[others] = [len(x) for x in single]
-        start[others] = len(ids) + np.cumsum(sizes[others]) - sizes[others]
-        return sizes, np.concatenate([ids, np.array([i for x in single for i in x], np.uint32)])[ranges(start, sizes)]
+        plain = pc.match_substring_regex(words, self.PLAIN).to_numpy(zero_copy_only=False) & self.splits
+        chosen = words.filter(pa.array(plain))
+        letters = pc.utf8_lower(pc.utf8_rtrim(chosen, characters=".,")).dictionary_encode()
+        mark = pc.index_in(pc.utf8_slice_codeunits(chosen, -1), value_set=pa.array([".", ","]))
+        parts = [self._letters(letters.dictionary.to_pylist()), self._whole([".", ",", ""]), self._whole(words.filter(pa.array(~plain)).to_pylist())]
+        sizes, flat = (np.concatenate(x) for x in zip(*parts))
+        # Every word is made of two parts: letters and mark, or itself and nothing.
+        kinds, part = len(letters.dictionary), np.empty((len(words), 2), np.int64)
+        part[plain, 0] = letters.indices.to_numpy()
+        part[plain, 1] = kinds + pc.fill_null(mark, 2).to_numpy()
+        part[~plain, 0] = kinds + 3 + np.arange(len(words) - len(chosen))
+        part[~plain, 1] = kinds + 2
+        starts = np.cumsum(sizes) - sizes
+        return sizes[part].sum(1), flat[ranges(starts[part.ravel()], sizes[part.ravel()])]
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", text: str = "text") -> DataFrame:

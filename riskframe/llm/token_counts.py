@@ -73,7 +73,7 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], key: str = "doc_id",
 
     def work():
         count = SharedPrefixes(shared.value)
-        return lambda words: (np.ones(len(words), np.int64), np.array([count(WORD_START + w) for w in words], np.uint32))
+        return lambda words: (np.ones(len(words), np.int64), np.array([count(WORD_START + w) for w in words.to_pylist()], np.uint32))
 
     def finish(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
         return pa.array(np.diff(np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[bounds]))

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from riskframe.llm import ans
 from riskframe.llm.bpe import WordEncoder, load_tokenizer
 from riskframe.llm.common import LINE_FEED_TO_SPACE, chunks, filled_text, saved, split_words, translated
-from riskframe.llm.word_table import packed, ranges, unpacked
+from riskframe.llm.word_table import BLOCK_BYTES, packed, ranges, unpacked
 from riskframe.runtime import default_partitions, output_dir
 from riskframe.sources.tables import read_table
 
@@ -39,9 +39,9 @@ def tokenized(docs: DataFrame, tokenizer: Tokenizer, end: int, key: str, text: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(settings.value)
         for batch in batches:
-            for part in chunks(batch, text):
+            for part in chunks(batch, text, 2 * BLOCK_BYTES):
                 rows, codes, words = split_words(translated(filled_text(part.column(text)), LINE_FEED_TO_SPACE))
-                sizes, flat = encoder(words.to_pylist())
+                sizes, flat = encoder(words)
                 starts = np.cumsum(sizes) - sizes
                 ends = np.cumsum(np.bincount(rows, minlength=part.num_rows))
                 each = (np.append(flat[ranges(starts[x], sizes[x])], end) for x in np.split(codes, ends[:-1]))

@@ -26,7 +26,7 @@ from riskframe.runtime import default_partitions
 BLOCK_BYTES = 16 << 20  # text of a block
 SLICE = 1 << 18  # occurrences put back at once
 
-WordWork = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+WordWork = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -92,11 +92,15 @@ def per_distinct_word(
             columns = [pa.array(found.astype(np.int32)), pa.array(np.full(len(found), number)), places, pc.binary_join(lists, " ")]
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "places", "words"])
 
+    ready: list[WordWork] = []  # made once in each task
+
     def handle(table: pa.Table) -> pa.Table:
         lists = pc.split_pattern(table.column("words").combine_chunks(), " ")
         encoded = lists.flatten().dictionary_encode()
         order = pc.array_sort_indices(encoded.dictionary)
-        sizes, flat = work()(encoded.dictionary.take(order).to_pylist())
+        if not ready:
+            ready.append(work())
+        sizes, flat = ready[0](encoded.dictionary.take(order))
         rank = np.empty(len(order), np.int64)
         rank[order.to_numpy()] = np.arange(len(order))
         start, codes = np.cumsum(sizes) - sizes, rank[encoded.indices.to_numpy()]
