@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from riskframe.llm.common import release_memory
 from riskframe.llm.word_table import per_distinct_word, ranges
 from riskframe.sources.tables import read_table
 
@@ -133,6 +134,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids", into: str
                 text = pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), found), " ")
                 columns = [*(part.column(f.name) for f in kept), pc.if_else(lists.is_valid(), text, None)]
                 yield pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), into])
+        release_memory()
 
     return encoded.mapInArrow(run, T.StructType([*kept, T.StructField(into, T.StringType())]))
 

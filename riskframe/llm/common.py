@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 from riskframe.runtime import output_dir
 
 # Text handled at once inside a task; longer batches are cut between rows.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 
 # Bytes of a text as word characters: A-Z become a-z, ASCII characters other
 # than letters and digits become spaces, bytes of other characters stay.
@@ -37,6 +38,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.  Spark keeps idle Python workers
+    for later tasks, and what they hold on to is missing elsewhere."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def filled_text(column: pa.Array) -> pa.Array:
     """The column as plain strings, null as empty text."""
     column = column.cast(pa.string())
@@ -103,6 +113,7 @@ def annotate(
                 result = pa.StructArray.from_arrays(compute(part), names)
                 columns = [part.column(f.name) for f in kept]
                 yield pa.RecordBatch.from_arrays([*columns, result], [*(f.name for f in kept), name])
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

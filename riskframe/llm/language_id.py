@@ -87,7 +87,7 @@ class ByteModels:
     each language needs.  Of each context length the ``contexts / languages``
     most frequent ones are kept; the others use their shorter context."""
 
-    def __init__(self, counts: pd.DataFrame, contexts: int = 40_000):
+    def __init__(self, counts: pd.DataFrame, contexts: int = 8_000):
         self.languages = sorted(counts.language.unique())
         kinds = len(self.languages)
         n = counts.n.to_numpy(np.int64)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from riskframe.llm.common import LINE_FEED_TO_SPACE, chunks, filled_text, split_words, translated
+from riskframe.llm.common import LINE_FEED_TO_SPACE, chunks, filled_text, release_memory, split_words, translated
 from riskframe.runtime import default_partitions
 
 BLOCK_BYTES = 16 << 20  # text of a block
@@ -57,7 +57,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], text: str):
                     digest.update(buffer or b"")
             number = int.from_bytes(digest.digest(), "little", signed=True)
             yield number, part, *split_words(translated(texts, LINE_FEED_TO_SPACE))
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def per_distinct_word(
@@ -136,7 +136,7 @@ def per_distinct_word(
                 bounds = np.concatenate([[0], np.cumsum(size[some])])[np.concatenate([[begin], ends[first:last]]) - begin]
                 out.append(pa.table({key: keys[first:last], "value": finish(flat[ranges(start[some], size[some])], bounds)}))
                 first = last
-        pa.default_memory_pool().release_unused()  # the next Python step of the task needs room too
+        release_memory()
         return pa.concat_tables(out)
 
     word_lists = docs.mapInArrow(list_words, "bucket int, block long, places binary, words string")
