@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Text that counts as a number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.  Anything else (empty
 # text, "XNA", "n/a", "1,5", "?", "nan") is unreadable.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters trimmed from both ends of raw text before it is read.
 BLANKS = " \t"

@@ -237,7 +237,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
             metrics = M.evaluate_binary(run()).collect()[0].asDict()
             rows.append({"model": name, "status": "ok", "error": None, **metrics})
         except Exception as exc:  # a failed model is reported, the others still run
-            rows.append({"model": name, "status": "failed", "error": str(exc).splitlines()[0][:500]})
+            rows.append({"model": name, "status": "failed", "error": str(exc) or type(exc).__name__})
     schema = (
         "model string, status string, error string, tp long, tn long, fp long, fn long, precision double, "
         "recall double, f1 double, accuracy double, area_under_roc double, area_under_pr double"

@@ -33,7 +33,7 @@ def parse_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return SF.parse_score_lines(score_lines)
 
 
-_PATTERN = DECIMAL_PATTERN.strip("^$")
+_PATTERN = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
 
 SCORED_SQL = f"""
 tok AS (

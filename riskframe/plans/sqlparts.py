@@ -10,7 +10,7 @@ from __future__ import annotations
 from riskframe.functions import DECIMAL_PATTERN
 
 _BLANKS = "' ' || chr(9)"
-_PATTERN = DECIMAL_PATTERN.strip("^$")
+_PATTERN = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
 
 
 def num(column: str) -> str:

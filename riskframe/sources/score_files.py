@@ -32,7 +32,7 @@ def scored_rows(score_lines: DataFrame) -> DataFrame:
         "run_id", "file_name", "line_no", tokens.alias("_tokens")
     )
     return parsed.where(
-        (F.size("_tokens") == 2) & F.element_at("_tokens", 2).rlike(DECIMAL_PATTERN)
+        (F.size("_tokens") == 2) & F.try_element_at("_tokens", F.lit(2)).rlike(DECIMAL_PATTERN)
     ).select(
         "run_id",
         "file_name",
