@@ -13,23 +13,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     connected with.
 
     Each round turns links towards the smallest neighbour: first those to
-    larger neighbours, then those to smaller ones, until all links of a
-    component end in its smallest id.  A node with very many neighbours is
-    never gathered: its smallest neighbour is found by a partial aggregation
-    and joined back to the links.
+    larger neighbours, then those to smaller ones, until every node has one
+    link and that ends in the smallest id of its component.  A node with very
+    many neighbours is never gathered: its smallest neighbour is found by a
+    partial aggregation and joined back to the links.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges, before = saved(edges, "links"), None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % (1 << 40))).first()
-        if state == before:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("class")).union(
-                edges.select(F.col("v").alias("id"), F.col("v").alias("class")).distinct()
-            )
-        before = state
+    edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
+    while not finished(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = saved(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "links-least")
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = saved(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links-large")
-        least = saved(large.groupBy("u").agg(F.min("v").alias("m")), "links-least")
-        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = saved(small.union(least.select("u", F.col("m").alias("v"))).distinct(), "links")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.greatest("v", "m").alias("v"), F.col("m"), "u")
+        turned = F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct(F.col("u"), F.col("m").alias("v")))
+        edges = saved(small.select(F.inline(turned)).where("u != v").distinct(), "links")
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("class")).union(
+        edges.select(F.col("v").alias("id"), F.col("v").alias("class")).distinct()
+    )
+
+
+def finished(edges: DataFrame) -> bool:
+    """Whether every node has either one link to a smaller node or only links
+    from larger ones."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("u").alias("id"), F.lit(1).alias("up")), F.struct(F.col("v").alias("id"), F.lit(0).alias("up")))))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.min("up").alias("least")).where("up > 1 or up > 0 and least = 0").isEmpty()

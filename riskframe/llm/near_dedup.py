@@ -32,7 +32,8 @@ WORDS = 5  # of a shingle
 SIMILAR = 0.8
 BANDS, ROWS = 26, 5  # at similarity 0.8 a pair shares no band once in 30,000
 HASH_BITS = 44  # of a shingle, below the row number
-PIVOTS = 4  # different ones that the bands of one group draw in a round
+PIVOTS = 4  # different ones that the bands of one group draw in the first round
+MORE_PIVOTS = 8  # that every band draws in each later round
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -135,7 +136,9 @@ def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The (a, b) pairs whose texts, from (id, text), are similar enough."""
+    """The pairs (a, b) whose texts, from (id, text), are similar enough, with
+    all their columns."""
+    names = pairs.columns
     whole = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b").join(
         texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a"
     )
@@ -145,9 +148,9 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
             for half in chunks(batch, "left"):
                 for part in chunks(half, "right"):
                     good = overlap(filled_text(part.column("left")), filled_text(part.column("right"))) >= similarity
-                    yield part.select(["a", "b"]).filter(pa.array(good))
+                    yield part.select(names).filter(pa.array(good))
 
-    return whole.select("a", "b", "left", "right").mapInArrow(run, pairs.select("a", "b").schema)
+    return whole.select(*names, "left", "right").mapInArrow(run, pairs.schema)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILAR) -> DataFrame:
@@ -160,36 +163,40 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     signed = saved(sign(docs, key, text).select(F.col(key).alias("id"), "sign.digest", "sign.bands"), "near-dedup-signatures")
     # Texts with equal words have equal bands and take part once.
     distinct = saved(signed.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "near-dedup-texts")
-    banded = distinct.select("id", F.posexplode("bands").alias("draw", "band")).withColumn("draw", F.col("draw") % PIVOTS)
+    banded = distinct.select("id", F.posexplode("bands").alias("draw", "band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = saved(banded.join(saved(shared, "near-dedup-bands"), "band"), "near-dedup-members")
-    wanted = saved(members.select("id").distinct(), "near-dedup-ids")
+    wanted = members.select("id").distinct()
     texts = saved(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "near-dedup-candidates")
 
-    links, tested, classes, number = None, None, None, 0
+    labelled, tested, classes, number = members.withColumn("label", F.col("id")), None, None, 0
     while True:
-        labelled = members.withColumn("label", F.col("id"))
-        if classes is not None:
-            labelled = members.join(classes, "id", "left").withColumn("label", F.coalesce("class", "id")).drop("class")
-        # Each band draws its pivot by a hash that changes from round to round.
-        order = F.xxhash64("id", "draw", F.lit(number))
-        pivots = labelled.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "label")).alias("pivot"))
-        pivots = saved(pivots.select("band", F.col("pivot.id").alias("a"), F.col("pivot.label").alias("pivot_label")), "near-dedup-pivots")
-        pairs = labelled.join(pivots, "band").where("label != pivot_label").select("a", F.col("id").alias("b")).distinct()
+        # Each band draws its pivot by a hash that changes from round to round.  Most bands prefer
+        # texts that no class has taken in: as pivots they meet all members of a class, not one.
+        order = F.xxhash64("id", F.col("draw") if number else F.col("draw") % PIVOTS, F.lit(number))
+        taken = (F.col("id") != F.col("label")) & (F.col("draw") % 4 > 0)
+        part = F.pmod(F.xxhash64("id", F.lit(-1 - number)), F.lit(MORE_PIVOTS if number else 1))
+        pivots = labelled.groupBy("band", part.alias("part")).agg(F.min(F.struct(taken.alias("taken"), order.alias("order"), "id", "label")).alias("pivot"))
+        pivots = saved(pivots.select("band", F.col("pivot.id").alias("a"), F.col("pivot.label").alias("to")), "near-dedup-pivots")
+        pairs = labelled.join(pivots, "band").where("label != to").select("a", F.col("id").alias("b"), "to", F.col("label").alias("from")).dropDuplicates(["a", "b"])
         if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            pairs = pairs.join(tested, ["a", "b"], "left_anti").select(*pairs.columns)
         pairs = saved(pairs, "near-dedup-pairs")
-        tested = pairs if tested is None else tested.union(pairs)
+        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
         found = saved(verified(pairs, texts, similarity), "near-dedup-links")
-        if not found.take(1):
+        if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        classes = connected_components(links)
+        # Only classes take part from here on: each new link joins two of them.
+        joined = saved(connected_components(found.select(F.col("from").alias("a"), F.col("to").alias("b"))), "near-dedup-joined")
+        renamed = joined.select(F.col("id").alias("label"), F.col("class").alias("new"))
+        newest = lambda rows: rows.join(renamed, "label", "left").withColumn("label", F.coalesce("new", "label")).drop("new")
+        classes = saved(newest(texts.select("id", F.col("id").alias("label")) if classes is None else classes), "near-dedup-classes")
+        labelled = members.join(classes, "id")
         number += 1
 
     named = distinct.select("digest", "id")
     if classes is not None:
-        named = named.join(classes, "id", "left").withColumn("id", F.coalesce("class", "id"))
+        named = named.join(classes, "id", "left").withColumn("id", F.coalesce("label", "id"))
     whole = signed.select("id", "digest").join(saved(named.select("digest", F.col("id").alias("class_id")), "near-dedup-classes"), "digest")
     return whole.select(F.col("id").alias(key), "class_id", (F.col("id") != F.col("class_id")).alias("in_class"))
 
