@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.ranking import running_totals
+from riskframe.runtime import cut_lineage
 
 _ONE = "_one_row_key"
 
@@ -27,12 +28,6 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn(_ONE, F.lit(1)).join(F.broadcast(one_row.withColumn(_ONE, F.lit(1))), _ONE).drop(_ONE)
 
 
-def _join_groups(df: DataFrame, per_group: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    if group_cols:
-        return df.join(per_group, list(group_cols))
-    return attach_one_row(df, per_group)
-
-
 def confusion_counts(pred: DataFrame, label: str = "TARGET", prediction: str = "prediction") -> DataFrame:
     """One row: tp, tn, fp, fn.  An absent cell is 0."""
     y, p = F.col(label), F.col(prediction)
@@ -69,11 +64,6 @@ def score_distribution(scored: DataFrame, group_cols: Sequence[str], score: str,
     )
 
 
-def class_totals(scored: DataFrame, group_cols: Sequence[str], label: str) -> DataFrame:
-    y = F.col(label)
-    return scored.groupBy(*group_cols).agg(F.count_if(y == 1).alias("P"), F.count_if(y != 1).alias("N"))
-
-
 def curve_areas(
     scored: DataFrame,
     group_cols: Sequence[str] = (),
@@ -89,18 +79,16 @@ def curve_areas(
     """
     group_cols = list(group_cols)
     dist = score_distribution(scored, group_cols, score, label)
-    run = running_totals(dist, group_cols, [F.col(score).desc()], ["pos", "neg"])
-    totals = class_totals(scored, group_cols, label)
-    j = _join_groups(run, totals, group_cols)
+    run = running_totals(dist, group_cols, [F.col(score).desc()], ["pos", "neg"], total_suffix="_all")
     tp, fp = F.col("pos_cum").cast("double"), F.col("neg_cum").cast("double")
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     tp_prev, fp_prev = tp - pos, fp - neg
     precision = tp / (tp + fp)
     prev_precision = F.when((tp_prev + fp_prev) == 0, precision).otherwise(tp_prev / (tp_prev + fp_prev))
-    per_threshold = j.select(
+    per_threshold = run.select(
         *group_cols,
-        "P",
-        "N",
+        F.col("pos_all").alias("P"),
+        F.col("neg_all").alias("N"),
         (neg * (2 * tp - pos)).alias("_roc_part"),
         (pos * (precision + prev_precision)).alias("_pr_part"),
     )
@@ -140,18 +128,16 @@ def ranked_curve(
     flagged = scored.withColumn("_is_pos", (F.col(label) == 1).cast("long")).withColumn(
         "_is_neg", (F.col(label) != 1).cast("long")
     )
-    run = running_totals(flagged, group_cols, order_cols, ["_is_pos", "_is_neg"], position_col="point")
-    totals = class_totals(scored, group_cols, label)
-    j = _join_groups(run, totals, group_cols)
-    P, N = F.col("P").cast("double"), F.col("N").cast("double")
-    return j.select(
+    run = running_totals(flagged, group_cols, order_cols, ["_is_pos", "_is_neg"], position_col="point", total_suffix="_all")
+    P, N = F.col("_is_pos_all").cast("double"), F.col("_is_neg_all").cast("double")
+    return run.select(
         *group_cols,
         F.col("point").cast("long").alias("point"),
         F.when(N > 0, F.col("_is_neg_cum") / N).alias("fpr"),
         F.when(P > 0, F.col("_is_pos_cum") / P).alias("tpr"),
         (F.col("_is_neg") * F.col("_is_pos_cum")).alias("_area_part"),
-        "P",
-        "N",
+        F.col("_is_pos_all").alias("P"),
+        F.col("_is_neg_all").alias("N"),
     )
 
 
@@ -200,7 +186,9 @@ def evaluate_binary(
     pred: DataFrame, label: str = "TARGET", score: str = "score", prediction: str = "prediction"
 ) -> DataFrame:
     """One row with all nine numbers: tp, tn, fp, fn, precision, recall, f1,
-    accuracy, area_under_roc, area_under_pr."""
+    accuracy, area_under_roc, area_under_pr.  The predictions are computed
+    once and stored, as both the counts and the areas read them."""
+    pred = cut_lineage(pred.select(label, score, prediction))
     counts = confusion_counts(pred, label, prediction)
     with_rates = counts.select("tp", "tn", "fp", "fn", *threshold_columns())
     areas = curve_areas(pred.select(score, label), [], score, label)

@@ -41,11 +41,13 @@ def running_totals(
     *,
     position_col: str = "position",
     suffix: str = "_cum",
+    total_suffix: str = "",
     slices: int | None = None,
 ) -> DataFrame:
     """Add ``position_col`` (1-based rank in the order, per group) and, for
     each ``sum_cols`` column c, ``c + suffix``: its sum over the rows up to
-    and including this one.
+    and including this one.  With ``total_suffix``, ``c + total_suffix`` is
+    its sum over the whole group.
 
     ``order_cols`` may carry ``.asc()``/``.desc()``; together with the group
     columns they must identify a row, or positions among equal rows are
@@ -61,11 +63,14 @@ def running_totals(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sum_cols]
     )
     before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
+    total_cols = [c + total_suffix for c in sum_cols] if total_suffix else []
     offsets = slice_totals.select(
         *group_cols,
         _SLICE,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        *[F.sum(f"_s_{c}").over(whole).alias(t) for c, t in zip(sum_cols, total_cols)],
     )
     inside = Window.partitionBy(*group_cols, _SLICE).orderBy(*orders).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -77,5 +82,6 @@ def running_totals(
             position_col
         ),
         *[(F.col(f"_off_{c}") + F.sum(c).over(inside)).alias(c + suffix) for c in sum_cols],
+        *total_cols,
     )
     return out

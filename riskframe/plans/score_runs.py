@@ -150,8 +150,13 @@ def _ascending_points(labelled: DataFrame) -> DataFrame:
     return M.ranked_curve(labelled, ["file_name"], [F.col("score").asc(), F.col("line_no").asc()], "label")
 
 
-def _with_origin(points: DataFrame, files: DataFrame, totals: DataFrame) -> DataFrame:
-    origin = files.select("file_name").join(totals, "file_name", "left").select(
+def _class_totals(points: DataFrame) -> DataFrame:
+    """(file_name, P, N) of each file with scored rows."""
+    return points.where(F.col("point") == 1).select("file_name", "P", "N")
+
+
+def _with_origin(points: DataFrame, files: DataFrame) -> DataFrame:
+    origin = files.select("file_name").join(_class_totals(points), "file_name", "left").select(
         "file_name",
         F.lit(0).cast("long").alias("point"),
         F.when(F.coalesce(F.col("N"), F.lit(0)) > 0, F.lit(0.0)).alias("fpr"),
@@ -164,8 +169,7 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per score file, the ROC points of its rows ranked by score ascending
     then line number, from point 0 at (0, 0)."""
     labelled, files = _area_frame(spark, data_dir)
-    totals = M.class_totals(labelled, ["file_name"], "label")
-    return _with_origin(_ascending_points(labelled), files, totals)
+    return _with_origin(_ascending_points(labelled), files)
 
 
 ROC_CURVE_POINTS_SQL = f"""
@@ -190,17 +194,16 @@ def evaluate_score_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     score_lines, positive_lines = _lines(spark, data_dir)
     labelled = SF.labelled_scores(score_lines, positive_lines)
     files = _files(score_lines)
-    totals = M.class_totals(labelled, ["file_name"], "label")
     points = _ascending_points(labelled)
     out = output_dir(spark, "evaluate_score_runs")
     points.write.mode("overwrite").parquet(f"{out}/steps")
     steps = spark.read.parquet(f"{out}/steps")
-    _with_origin(steps, files, totals).write.mode("overwrite").partitionBy("file_name").parquet(f"{out}/curve_points")
+    _with_origin(steps, files).write.mode("overwrite").partitionBy("file_name").parquet(f"{out}/curve_points")
     area = steps.groupBy("file_name").agg(F.sum("_area_part").alias("_a"))
     P, N = F.col("P").cast("double"), F.col("N").cast("double")
     return (
         files.join(SF.file_methods(score_lines), "file_name", "left")
-        .join(totals, "file_name", "left")
+        .join(_class_totals(steps), "file_name", "left")
         .join(area, "file_name", "left")
         .select(
             "run_id",

@@ -17,6 +17,10 @@ from riskframe.functions import DECIMAL_PATTERN, trim_blanks
 # Runs of spaces and tabs separate the tokens of a score line.
 TOKEN_SEPARATOR = "[ \t]+"
 
+# A file's method is joined to its rows in so many parts, so that a file
+# holding most rows is spread over many tasks.
+FILE_PARTS = 64
+
 
 def file_methods(score_lines: DataFrame) -> DataFrame:
     """(file_name, method): each file's line 1, trimmed."""
@@ -44,7 +48,10 @@ def scored_rows(score_lines: DataFrame) -> DataFrame:
 
 def parse_score_lines(score_lines: DataFrame) -> DataFrame:
     """Scored rows with their file's method attached."""
-    return scored_rows(score_lines).join(file_methods(score_lines), "file_name", "left").select(
+    parts = F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))).alias("_part")
+    methods = file_methods(score_lines).select("*", parts)
+    rows = scored_rows(score_lines).withColumn("_part", F.pmod("line_no", F.lit(FILE_PARTS)).cast("int"))
+    return rows.join(methods, ["file_name", "_part"], "left").select(
         "run_id", "file_name", "line_no", "method", "id", "score"
     )
 
