@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.runtime import cut_lineage
 
 PROFILE_COLUMNS = ("ordinal", "table_name", "column_name", "position", "unique_count", "missing_values", "percentage")
 
@@ -129,68 +128,37 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame], distinc
     return rank_profile(joined)
 
 
-def approx_profile_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], rsd: float = 0.01, exact_below: float = 1000.0
-) -> DataFrame:
-    """Like ``profile_tables`` but distinct counts come from HyperLogLog++
-    sketches.  The narrow (table, position, value) rows are grouped by
-    column only, so each task keeps one sketch per column and only those
-    partial sketches are shuffled, never the rows.  Columns whose estimate
-    is small are then counted exactly, which is cheap because partial
-    aggregation collapses their few values on each task."""
-    values = None
+def approx_profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame], sketch_bits: int = 14) -> DataFrame:
+    """Like ``profile_tables`` but distinct counts come from theta sketches:
+    one aggregate per table, which reads it once and shuffles one sketch per
+    column and task.  A sketch is exact up to ``2 ** sketch_bits`` values;
+    beyond, its usual error is ``2 ** (-sketch_bits / 2)``, 0.8% by default."""
+    counts = None
     for t, df in tables.items():
-        v = value_rows(t, df)
-        values = v if values is None else values.unionByName(v)
-    # One row per column: small, and read twice below, so it is saved once
-    # in the checkpoint folder instead of being recomputed or held in memory.
-    sketch = cut_lineage(values.groupBy("table_name", "position").agg(
-        F.approx_count_distinct("value", rsd).alias("estimate"),
-        F.count_if(F.col("value").isNull()).alias("missing_values"),
-        F.count(F.lit(1)).alias("rows"),
-    ))
-    small = [
-        (r.table_name, r.position)
-        for r in sketch.where(F.col("estimate") <= exact_below).select("table_name", "position").collect()
-    ]
-    exact = None
-    if small:
-        wanted: dict[str, list[int]] = {}
-        for t, p in small:
-            wanted.setdefault(t, []).append(p)
-        values = None
-        for t, positions in wanted.items():
-            df = tables[t]
-            cells = F.array(*[
-                F.struct(F.lit(p).alias("position"), value_text(df, df.columns[p - 1]).alias("value")) for p in positions
-            ])
-            v = df.select(F.lit(t).alias("table_name"), F.inline(cells))
-            values = v if values is None else values.unionByName(v)
-        exact = (
-            values.groupBy("table_name", "position", "value").agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy("table_name", "position").agg(F.count(F.lit(1)).cast("double").alias("exact"))
-        )
-    rows = sketch.groupBy("table_name").agg(F.max("rows").alias("rows"))
-    estimate = F.col("estimate").cast("double") + F.when(F.col("missing_values") > 0, F.lit(1.0)).otherwise(F.lit(0.0))
-    out = (
-        schema_columns(spark, tables)
-        .join(rows, "table_name", "left")
-        .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)))
-        .join(sketch.drop("rows"), ["table_name", "position"], "left")
-    )
-    if exact is not None:
-        out = out.join(exact, ["table_name", "position"], "left")
-        approx = F.coalesce(F.col("exact"), estimate)
-    else:
-        approx = estimate
-    return out.select(
+        aggs = []
+        for i, c in enumerate(df.columns):
+            # Sketches skip empty text, so every value gets a character in front.
+            value = F.concat(F.lit("="), value_text(df, c))
+            aggs += [F.theta_sketch_agg(value, sketch_bits).alias(f"s{i}"), F.count(F.col(f"`{c}`")).alias(f"n{i}")]
+        cells = F.array(*[
+            F.struct(
+                F.lit(i + 1).alias("position"),
+                F.theta_sketch_estimate(f"s{i}").cast("double").alias("stored"),
+                (F.col("rows") - F.col(f"n{i}")).alias("missing_values"),
+                F.col("rows"),
+            )
+            for i in range(len(df.columns))
+        ])
+        part = df.agg(F.count(F.lit(1)).alias("rows"), *aggs).select(F.lit(t).alias("table_name"), F.inline(cells))
+        counts = part if counts is None else counts.unionByName(part)
+    missing = F.col("missing_values")
+    return schema_columns(spark, tables).join(counts, ["table_name", "position"]).select(
         "table_name",
         "column_name",
         "position",
-        F.coalesce(F.col("missing_values"), F.lit(0)).cast("long").alias("missing_values"),
-        F.round(F.try_divide(F.coalesce(F.col("missing_values"), F.lit(0)) * 100.0, F.col("rows").cast("double")), 2)
-        .alias("percentage"),
-        F.when(F.col("rows") > 0, approx).otherwise(F.lit(0.0)).alias("approx_unique_count"),
+        "missing_values",
+        F.round(F.try_divide(missing * 100.0, F.col("rows").cast("double")), 2).alias("percentage"),
+        (F.col("stored") + F.when(missing > 0, 1.0).otherwise(0.0)).alias("approx_unique_count"),
     )
 
 

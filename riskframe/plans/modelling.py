@@ -13,6 +13,8 @@ side and a rerun reproduces every model input exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -215,22 +217,38 @@ def tune_majority_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_runs(
+    spark: SparkSession, data_dir: str, features: DataFrame, columns=COMPACT_FEATURES
+) -> dict[str, Callable[[], DataFrame]]:
+    """By model name, what fits it on complete feature rows and returns its
+    held-out predictions.  Trees, forest and SVM use ``columns``; naive Bayes
+    and the neighbour search have features of their own."""
+    # Both modules use this one.
+    from riskframe.plans import neighbours as NB
+    from riskframe.plans import wide_features as W
+
+    return {
+        "decision_tree": lambda: fit_and_score(ML.decision_tree(), features, TREE_SHARE, columns),
+        "random_forest": lambda: fit_and_score(ML.random_forest(), features, FOREST_SHARE, columns),
+        "linear_svm": lambda: fit_and_score(ML.linear_svm(), features, SVM_SHARE, columns),
+        "naive_bayes": lambda: W.naive_bayes_on_rows(spark, data_dir, features),
+        "knn_classify": lambda: NB.knn_predictions(spark, features),
+    }
+
+
+def model_metrics(spark: SparkSession, data_dir: str, model: str = "random_forest") -> DataFrame:
+    """One row with the held-out counts, rates and areas of one model, by its
+    name in ``model_runs``, with the outside-credit count as a feature."""
+    features = complete_rows(stored_features(spark, data_dir, "model_metrics", with_count=True), SEVEN_FEATURES)
+    return M.evaluate_binary(model_runs(spark, data_dir, features, SEVEN_FEATURES)[model]())
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier on one shared 80/20 split of the complete feature
     rows, with its own undersampling share; one metrics row per model, and a
     'failed' row with the message when a model cannot be fitted."""
     features = complete_rows(stored_features(spark, data_dir, "compare_models"))
-    runs = {
-        "decision_tree": lambda: fit_and_score(ML.decision_tree(), features, TREE_SHARE),
-        "random_forest": lambda: fit_and_score(ML.random_forest(), features, FOREST_SHARE),
-        "linear_svm": lambda: fit_and_score(ML.linear_svm(), features, SVM_SHARE),
-    }
-    from riskframe.plans import wide_features as W
-
-    runs["naive_bayes"] = lambda: W.naive_bayes_on_rows(spark, data_dir, features)
-    from riskframe.plans import neighbours as NB
-
-    runs["knn_classify"] = lambda: NB.knn_predictions(spark, features)
+    runs = model_runs(spark, data_dir, features)
     rows = []
     for name, run in runs.items():
         try:

@@ -71,8 +71,8 @@ PROFILE_MISSING_ONLY_SQL = _profile_sql(distinct=False)
 
 
 def approx_profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile with HyperLogLog++ distinct estimates (exact for columns with
-    few values), for tables too large for exact distinct counts."""
+    """Profile with distinct counts estimated from sketches (exact for columns
+    with few values), for tables too large for exact distinct counts."""
     return P.approx_profile_tables(spark, read_tables(spark, data_dir))
 
 

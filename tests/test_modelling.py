@@ -124,3 +124,14 @@ def test_tuning_and_comparison_report_every_candidate(spark, sf001):
     for r in compared.values():
         assert r.status == "ok", r.error
         assert r.tp + r.tn + r.fp + r.fn > 0
+
+
+def test_metrics_of_one_model(spark, sf001):
+    """The counts cover every held-out row, whichever model is named."""
+    features = training_features(spark, sf001, with_count=True)
+    _, test = modelling.model_sides(features, None, modelling.SEVEN_FEATURES)
+    for model in ("random_forest", "decision_tree"):
+        (row,) = modelling.model_metrics(spark, sf001, model).collect()
+        assert row.tp + row.tn + row.fp + row.fn == test.count() > 0
+        assert row.accuracy == (row.tp + row.tn) / test.count()
+        assert 0 <= row.area_under_roc <= 1 and 0 <= row.area_under_pr <= 1

@@ -32,6 +32,15 @@ def test_approx_profile_within_tolerance(spark, odd):
             assert abs(r.approx_unique_count - e) <= 0.05 * e
 
 
+def test_approx_profile_of_many_values_nulls_and_empty_text(spark):
+    many = spark.range(200_000).selectExpr("id", "cast(null as string) as none", "if(id % 3 = 0, '', if(id % 3 = 1, 'x', null)) as text")
+    got = {(r.table_name, r.column_name): r for r in P.approx_profile_tables(spark, {"m": many, "e": many.limit(0)}).collect()}
+    assert abs(got["m", "id"].approx_unique_count - 200_000) <= 10_000
+    assert got["m", "none"].approx_unique_count == 1 and got["m", "none"].percentage == 100
+    assert got["m", "text"].approx_unique_count == 3
+    assert got["e", "id"].approx_unique_count == 0 and got["e", "id"].percentage is None
+
+
 def test_profile_edge_cases(spark):
     empty = spark.createDataFrame([], "a string, `b.c` double")
     nulls = spark.createDataFrame([(None, 1.0), (None, -0.0), (None, 0.0), ("x", None)], "a string, `b c` double")
