@@ -2,9 +2,10 @@
 pairs.
 
 Candidates are cut into the leaves of a k-d tree whose splits come from a
-bounded sample (like the range bounds of a sort).  Each query is first
-compared with its own leaf only; the k-th distance found there bounds how
-far its true neighbours can be.  A second pass sends the query to every
+small sample (like the range bounds of a sort).  Each query is first
+compared with its own leaf (and the closest others, where that one holds
+fewer than k); the k-th distance found there bounds how far its true
+neighbours can be.  A second pass sends the query to every
 leaf whose box lies within that bound and keeps the k nearest of all
 candidates seen.  Any candidate outside those leaves is at least as far as
 the bound, so the result is exact, ties included (ties go to the smaller
@@ -13,8 +14,10 @@ id).  The approximate search stops after the first pass.
 Skew is bounded twice: identical vectors are collapsed to their k smallest
 ids before the tree is built (only those can ever be chosen), and leaves
 are split on the widest dimension, so a leaf holds about ``N / leaves``
-candidates whatever the key distribution.  The tree is as large as the
-number of leaves, fixed by a parameter, never by the data.
+candidates whatever the key distribution.  Leaves keep their size as the candidates
+grow, so a query meets about as many of them at any scale.  The tree is held
+on the driver and in each task, with a few sampled vectors for each leaf:
+one candidate in 250 with the default leaf size.
 """
 
 from __future__ import annotations
@@ -34,10 +37,10 @@ from riskframe.functions import any_null, euclidean_distance
 K = 5
 SAMPLE_ROWS = 20_000
 LEAF_ROWS = 2_000
-MAX_LEAVES = 4_096
+SAMPLES_PER_LEAF = 8
 DUPLICATE_SALTS = 32
-# Largest rows x leaves x dimensions block of box distances held at once.
-BOX_CELLS = 4_000_000
+# Queries that walk the tree together.
+WALK_ROWS = 1_000
 
 # The tree walks below run inside Python tasks; shipping this module's
 # functions with the task means executors need not have the package
@@ -59,7 +62,9 @@ class KdTree:
         self.lo: list[np.ndarray] = []
         self.hi: list[np.ndarray] = []
 
-    def _node(self) -> int:
+    def _node(self, lo: np.ndarray, hi: np.ndarray) -> int:
+        self.lo.append(lo)
+        self.hi.append(hi)
         for a, v in ((self.split_dim, -1), (self.split_val, 0.0), (self.left, -1), (self.right, -1), (self.leaf, -1)):
             a.append(v)
         return len(self.leaf) - 1
@@ -70,25 +75,23 @@ class KdTree:
         leaf_size = max(1, int(np.ceil(len(points) / max(1, leaves))))
         lo = np.full(tree.dims, -np.inf)
         hi = np.full(tree.dims, np.inf)
-        stack = [(tree._node(), points, lo, hi)]
+        stack, found = [(tree._node(lo, hi), points, lo, hi)], 0
         while stack:
             node, pts, lo, hi = stack.pop()
             spread = pts.max(axis=0) - pts.min(axis=0) if len(pts) else np.zeros(tree.dims)
             if len(pts) <= leaf_size or not np.any(spread > 0):
-                tree.leaf[node] = len(tree.lo)
-                tree.lo.append(lo)
-                tree.hi.append(hi)
+                tree.leaf[node], found = found, found + 1
                 continue
             d = int(np.argmax(spread))
             col = pts[:, d]
             val = float(np.median(col))
             if not np.any(col < val):
                 val = float(np.min(col[col > col.min()]))
-            left, right = tree._node(), tree._node()
             tree.split_dim[node], tree.split_val[node] = d, val
-            tree.left[node], tree.right[node] = left, right
             lhi, rlo = hi.copy(), lo.copy()
             lhi[d], rlo[d] = val, val
+            left, right = tree._node(lo, lhi), tree._node(rlo, hi)
+            tree.left[node], tree.right[node] = left, right
             stack.append((left, pts[col < val], lo, lhi))
             stack.append((right, pts[col >= val], rlo, hi))
         return tree
@@ -118,12 +121,35 @@ def leaf_of(tree: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
         node[inner] = np.where(go_left, tree["left"][node[inner]], tree["right"][node[inner]])
 
 
-def box_distance(tree: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    """Smallest distance from each row of ``x`` to each leaf box (rows x leaves)."""
-    below = np.clip(tree["lo"][None, :, :] - x[:, None, :], 0, None)
-    above = np.clip(x[:, None, :] - tree["hi"][None, :, :], 0, None)
-    gap = np.maximum(below, above)
-    return np.sqrt((gap * gap).sum(axis=2))
+def near_leaves(tree: dict[str, np.ndarray], x: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, leaf) for every leaf whose box is within ``bound`` of the row.
+    The walk enters only boxes within the bound."""
+    row, node, found = np.arange(len(x)), np.zeros(len(x), dtype=np.int64), []
+    while len(row):
+        gap = np.maximum(np.clip(tree["lo"][node] - x[row], 0, None), np.clip(x[row] - tree["hi"][node], 0, None))
+        near = np.sqrt((gap * gap).sum(axis=1)) <= bound[row]
+        row, node = row[near], node[near]
+        leaf = tree["leaf"][node]
+        found.append((row[leaf >= 0], leaf[leaf >= 0]))
+        row, node = row[leaf < 0], node[leaf < 0]
+        row, node = np.concatenate([row, row]), np.concatenate([tree["left"][node], tree["right"][node]])
+    return np.concatenate([r for r, _ in found] or [row]), np.concatenate([f for _, f in found] or [node])
+
+
+def helpers(tree: dict[str, np.ndarray], sizes: np.ndarray, k: int) -> dict[int, list[int]]:
+    """For each leaf with fewer than ``k`` candidates, the closest other
+    leaves that together with it hold ``k``, or all if there are fewer."""
+    nodes = np.flatnonzero(tree["leaf"] >= 0)
+    nodes = nodes[np.argsort(tree["leaf"][nodes])]
+    lo, hi = tree["lo"][nodes], tree["hi"][nodes]
+    out = {}
+    for leaf in np.flatnonzero(sizes < k):
+        gap = np.maximum(np.clip(lo - hi[leaf], 0, None), np.clip(lo[leaf] - hi, 0, None))
+        order = np.argsort((gap * gap).sum(axis=1), kind="stable")
+        order = order[(order != leaf) & (sizes[order] > 0)]
+        enough = np.searchsorted(np.cumsum(sizes[order]), k - sizes[leaf]) + 1
+        out[int(leaf)] = order[:enough].tolist()
+    return out
 
 
 def _features(pdf: pd.DataFrame, columns: Sequence[str]) -> np.ndarray:
@@ -156,12 +182,10 @@ def visits(queries: DataFrame, tree: dict[str, np.ndarray], columns: Sequence[st
             ids = pdf["query_id"].to_numpy()
             bound = pdf["_bound"].to_numpy(dtype=np.float64)
             slack = np.where(np.isfinite(bound), bound * 1e-9 + 1e-12, 0.0)
-            step = max(1, BOX_CELLS // max(1, tree["lo"].size))
-            for start in range(0, len(x), step):
-                end = start + step
-                dist = box_distance(tree, x[start:end])
-                q, leaf = np.nonzero(dist <= (bound[start:end] + slack[start:end])[:, None])
-                yield pd.DataFrame({"query_id": ids[start:end][q], "_leaf": leaf.astype(np.int64)})
+            for start in range(0, len(x), WALK_ROWS):
+                part = slice(start, start + WALK_ROWS)
+                q, leaf = near_leaves(tree, x[part], bound[part] + slack[part])
+                yield pd.DataFrame({"query_id": ids[part][q], "_leaf": leaf})
 
     return queries.select("query_id", "_bound", *cols).mapInPandas(expand, schema)
 
@@ -208,8 +232,8 @@ def nearest_neighbours(
     ``queries``: ``query_id`` and the columns; ``candidates``:
     ``neighbor_id``, ``neighbor_label`` and the columns.  Rows with a null
     in the columns take no part.  Returns (query_id, rank, neighbor_id,
-    distance, neighbor_label).  ``exact=False`` stops after each query's
-    own leaf."""
+    distance, neighbor_label).  ``exact=False`` stops after the first
+    leaves, and still returns ``k`` whenever there are as many."""
     cols = list(columns)
     spark = queries.sparkSession
     cands = distinct_vectors(candidates.where(~any_null(cols)).select("neighbor_id", "neighbor_label", *cols), cols, k)
@@ -220,16 +244,25 @@ def nearest_neighbours(
     if n == 0:
         schema = "query_id long, rank int, neighbor_id long, distance double, neighbor_label int"
         return spark.createDataFrame([], schema)
-    fraction = min(1.0, sample_rows / n)
+    leaves = max(1, n // leaf_rows)
+    fraction = min(1.0, max(sample_rows, SAMPLES_PER_LEAF * leaves) / n)
     sample = cands.sample(fraction=fraction, seed=7).select(*cols).toPandas()
     if sample.empty:
         sample = cands.select(*cols).limit(1).toPandas()
-    leaves = int(min(MAX_LEAVES, max(1, n // leaf_rows)))
     tree = KdTree.build(sample.to_numpy(dtype=np.float64), leaves).arrays()
 
     cands = cut_lineage(with_leaf(cands, tree, cols))
     qs = cut_lineage(with_leaf(queries.where(~any_null(cols)).select("query_id", *cols), tree, cols))
-    first = _nearest(_pairs(qs, cands, cols), k)
+    # One row per leaf, as many as the tree has.
+    sizes = np.zeros(tree["leaf"].max() + 1, dtype=np.int64)
+    for leaf, size in cands.groupBy("_leaf").count().collect():
+        sizes[leaf] = size
+    more = [(leaf, other) for leaf, others in helpers(tree, sizes, k).items() for other in others]
+    start = qs
+    if more:
+        other = spark.createDataFrame(more, "_leaf long, _other long")
+        start = qs.unionByName(qs.join(other, "_leaf").drop("_leaf").withColumnRenamed("_other", "_leaf"))
+    first = _nearest(_pairs(start, cands, cols), k)
     if not exact:
         return first.select("query_id", "rank", "neighbor_id", "distance", "neighbor_label")
 

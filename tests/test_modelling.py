@@ -61,6 +61,30 @@ def test_approximate_neighbours_are_never_closer_than_exact(spark):
     assert all(a[key] >= e[key] - 1e-12 for key in a)
 
 
+def test_candidates_met_stay_level_as_they_grow():
+    rng = np.random.default_rng(9)
+    queries, met = rng.normal(size=(50, 3)), []
+    for n in (4_000, 40_000):
+        points = rng.normal(size=(n, 3))
+        tree = NN.KdTree.build(points[: n // 5], n // 40).arrays()
+        sizes = np.bincount(NN.leaf_of(tree, points), minlength=tree["leaf"].max() + 1)
+        distances = np.sqrt(((queries[:, None] - points) ** 2).sum(axis=2))
+        _, leaves = NN.near_leaves(tree, queries, np.sort(distances, axis=1)[:, 4])
+        met.append(sizes[leaves].sum() / len(queries))
+    assert met[1] < 1.5 * met[0] and met[1] < 1_000
+
+
+def test_approximate_search_finds_k_from_thin_leaves(spark):
+    rng = np.random.default_rng(13)
+    cands = [(i, *map(float, rng.normal(size=3)), 0) for i in range(60)]
+    queries = [(i, *map(float, 3 * rng.normal(size=3))) for i in range(30)]
+    cdf, qdf = _points(spark, cands, "neighbor_id", ["neighbor_label"]), _points(spark, queries, "query_id")
+    found = NN.nearest_neighbours(qdf, cdf, COLS, leaf_rows=3, exact=False).groupBy("query_id").count().collect()
+    assert len(found) == 30 and all(r["count"] == 5 for r in found)
+    few = NN.nearest_neighbours(qdf, cdf.where("neighbor_id < 4"), COLS, leaf_rows=1).groupBy("query_id").count().collect()
+    assert len(few) == 30 and all(r["count"] == 4 for r in few)
+
+
 def test_split_and_undersample_are_repeatable_and_whole(spark, sf001):
     features = training_features(spark, sf001)
     n = features.count()
