@@ -10,7 +10,7 @@ later than the whole signature needs are never made.
 Signatures are cut into bands.  Texts that share a band are compared with a
 pivot of that band, on their whole multisets, instead of with each other;
 linked texts form classes.  Further rounds draw new pivots for texts that
-share a band with another class, until a round links nothing.
+share a band with another class, until two rounds in a row link nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,10 @@ from riskframe.sources.tables import read_table
 WORDS = 5  # of a shingle
 SIMILAR = 0.8
 BANDS, ROWS = 26, 5  # at similarity 0.8 a pair shares no band once in 30,000
+QUIET_ROUNDS = 2  # without a new link, before the search ends
 HASH_BITS = 44  # of a shingle, below the row number
 PIVOTS = 4  # different ones that the bands of one group draw in the first round
-MORE_PIVOTS = 8  # that every band draws in each later round
+MORE_PIVOTS = 16  # that every band draws in each later round
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -119,35 +121,59 @@ def sign(docs: DataFrame, key: str, text: str) -> DataFrame:
             band = mixed(band * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, k])
         some = np.diff(ends, prepend=0) > 0
         bounds = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
-        return [pa.array(digests, pa.binary()), pa.ListArray.from_arrays(bounds, pa.array(band[some].ravel().view(np.int64)))]
+        bands = pa.ListArray.from_arrays(bounds, pa.array(band[some].ravel().view(np.int64)))
+        return [pa.array(digests, pa.binary()), bands]
 
     return annotate(docs.select(key, text), "sign", "digest binary, bands array<long>", compute, text, [key])
 
 
+def bags(docs: DataFrame) -> DataFrame:
+    """(id, bag.shingles) of (id, text): a sorted set of 32-bit hashes with one
+    member for each occurrence of each shingle, so that shared members of two
+    sets are shared occurrences.  Every text is split into words once, however
+    many others it is compared with."""
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        n = batch.num_rows
+        keys, counts = shingle_counts(*word_hashes(filled_text(batch.column("text"))), n)
+        occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        keys = np.repeat(keys, counts)
+        row = keys >> np.uint64(HASH_BITS)
+        hashes = mixed((keys << np.uint64(64 - HASH_BITS)) + occurrence.astype(np.uint64)) >> np.uint64(32)
+        members = np.unique((row << np.uint64(32)) | hashes)
+        ends = np.cumsum(np.bincount((members >> np.uint64(32)).astype(np.int64), minlength=n))
+        return [pa.array([x.tobytes() for x in np.split(members.astype("<u4"), ends[:-1])], pa.binary())]
+
+    return annotate(docs, "bag", "shingles binary", compute, keep=["id"])
+
+
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of each pair of texts: shared occurrences
-    of shingles over all occurrences."""
-    n = len(left)
-    (a, in_a), (b, in_b) = (shingle_counts(*word_hashes(x), n) for x in (left, right))
-    both, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    row = lambda keys: (keys >> np.uint64(HASH_BITS)).astype(np.int64)
-    shared = np.bincount(row(both), np.minimum(in_a[at_a], in_b[at_b]), n)
-    return shared / np.maximum(np.bincount(row(a), in_a, n) + np.bincount(row(b), in_b, n) - shared, 1)
+    """Weighted Jaccard similarity of each pair of texts, given as ``bags``:
+    shared occurrences of shingles over all occurrences."""
+    sizes, members = [], []
+    for side in (left, right):
+        sizes.append(pc.binary_length(side).to_numpy(zero_copy_only=False) // 4)
+        hashes = np.frombuffer(b"".join(side.to_pylist()), "<u4")
+        members.append((np.repeat(np.arange(len(side), dtype=np.uint64), sizes[-1]) << np.uint64(32)) | hashes)
+    both = np.concatenate(members)
+    both.sort(kind="stable")  # merges two sorted halves
+    shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(32)).astype(np.int64), minlength=len(left))
+    return shared / np.maximum(sizes[0] + sizes[1] - shared, 1)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts, from (id, text), are similar enough, with
-    all their columns."""
+    """The pairs (a, b) whose texts, from (id, shingles), are similar enough,
+    with all their columns."""
     names = pairs.columns
-    whole = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b").join(
-        texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a"
+    whole = pairs.join(texts.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b").join(
+        texts.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for half in chunks(batch, "left"):
                 for part in chunks(half, "right"):
-                    good = overlap(filled_text(part.column("left")), filled_text(part.column("right"))) >= similarity
+                    good = overlap(part.column("left"), part.column("right")) >= similarity
                     yield part.select(names).filter(pa.array(good))
 
     return whole.select(*names, "left", "right").mapInArrow(run, pairs.schema)
@@ -167,10 +193,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = saved(banded.join(saved(shared, "near-dedup-bands"), "band"), "near-dedup-members")
     wanted = members.select("id").distinct()
-    texts = saved(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "near-dedup-candidates")
+    candidates = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    texts = saved(bags(candidates).select("id", "bag.shingles"), "near-dedup-candidates")
 
-    labelled, tested, classes, number = members.withColumn("label", F.col("id")), None, None, 0
-    while True:
+    labelled, tested, classes, number, quiet = members.withColumn("label", F.col("id")), None, None, 0, 0
+    while quiet < QUIET_ROUNDS:
         # Each band draws its pivot by a hash that changes from round to round.  Most bands prefer
         # texts that no class has taken in: as pivots they meet all members of a class, not one.
         order = F.xxhash64("id", F.col("draw") if number else F.col("draw") % PIVOTS, F.lit(number))
@@ -184,15 +211,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         pairs = saved(pairs, "near-dedup-pairs")
         tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
         found = saved(verified(pairs, texts, similarity), "near-dedup-links")
+        number += 1
         if found.isEmpty():
-            break
+            quiet += 1
+            continue
+        quiet = 0
         # Only classes take part from here on: each new link joins two of them.
         joined = saved(connected_components(found.select(F.col("from").alias("a"), F.col("to").alias("b"))), "near-dedup-joined")
         renamed = joined.select(F.col("id").alias("label"), F.col("class").alias("new"))
         newest = lambda rows: rows.join(renamed, "label", "left").withColumn("label", F.coalesce("new", "label")).drop("new")
         classes = saved(newest(texts.select("id", F.col("id").alias("label")) if classes is None else classes), "near-dedup-classes")
         labelled = members.join(classes, "id")
-        number += 1
 
     named = distinct.select("digest", "id")
     if classes is not None:
