@@ -7,10 +7,13 @@ The first point to reach each component of the signature is kept, and two
 texts agree in a component with a chance equal to their similarity.  Points
 later than the whole signature needs are never made.
 
-Signatures are cut into bands.  Texts that share a band are compared with a
-pivot of that band, on their whole multisets, instead of with each other;
-linked texts form classes.  Further rounds draw new pivots for texts that
-share a band with another class, until two rounds in a row link nothing.
+Signatures are cut into bands.  Texts that share a band are first compared
+with a pivot of that band, on their whole multisets, instead of with each
+other; linked texts form classes.  A second round draws new pivots for texts
+that share a band with another class.  This joins large classes at little
+cost.  What may still link two classes is then found without pivots: similar
+texts must share one of their rarest shingles, and all pairs that do are
+compared.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.llm.common import WORD_BYTES, annotate, chunks, filled_text, saved, split_words, translated
 from riskframe.llm.components import connected_components
@@ -32,10 +36,12 @@ from riskframe.sources.tables import read_table
 WORDS = 5  # of a shingle
 SIMILAR = 0.8
 BANDS, ROWS = 26, 5  # at similarity 0.8 a pair shares no band once in 30,000
-QUIET_ROUNDS = 2  # without a new link, before the search ends
 HASH_BITS = 44  # of a shingle, below the row number
 PIVOTS = 4  # different ones that the bands of one group draw in the first round
 MORE_PIVOTS = 16  # that every band draws in each later round
+PIVOT_ROUNDS = 2  # before all remaining pairs are compared; the result does not depend on it
+SLOT_BITS = 22  # of a shingle, by which its frequency is counted
+ROUNDING = 1e-6  # shingles by which a computed bound may be off
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -128,7 +134,7 @@ def sign(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def bags(docs: DataFrame) -> DataFrame:
-    """(id, bag.shingles) of (id, text): a sorted set of 32-bit hashes with one
+    """(id, bag.shingles) of (id, text): a sorted set of 44-bit hashes with one
     member for each occurrence of each shingle, so that shared members of two
     sets are shared occurrences.  Every text is split into words once, however
     many others it is compared with."""
@@ -139,25 +145,32 @@ def bags(docs: DataFrame) -> DataFrame:
         occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         keys = np.repeat(keys, counts)
         row = keys >> np.uint64(HASH_BITS)
-        hashes = mixed((keys << np.uint64(64 - HASH_BITS)) + occurrence.astype(np.uint64)) >> np.uint64(32)
-        members = np.unique((row << np.uint64(32)) | hashes)
-        ends = np.cumsum(np.bincount((members >> np.uint64(32)).astype(np.int64), minlength=n))
-        return [pa.array([x.tobytes() for x in np.split(members.astype("<u4"), ends[:-1])], pa.binary())]
+        hashes = mixed((keys << np.uint64(64 - HASH_BITS)) + occurrence.astype(np.uint64)) >> np.uint64(64 - HASH_BITS)
+        members = np.unique((row << np.uint64(HASH_BITS)) | hashes)
+        ends = np.cumsum(np.bincount((members >> np.uint64(HASH_BITS)).astype(np.int64), minlength=n))
+        hashes = (members & np.uint64((1 << HASH_BITS) - 1)).astype("<u8")
+        return [pa.array([x.tobytes() for x in np.split(hashes, ends[:-1])], pa.binary())]
 
     return annotate(docs, "bag", "shingles binary", compute, keep=["id"])
 
 
+def members_of(shingles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(size of each text, all its members one after another) of ``bags``."""
+    sizes = pc.binary_length(shingles).to_numpy(zero_copy_only=False) // 8
+    return sizes, np.frombuffer(b"".join(shingles.to_pylist()), "<u8")
+
+
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of each pair of texts, given as ``bags``:
     shared occurrences of shingles over all occurrences."""
     sizes, members = [], []
     for side in (left, right):
-        sizes.append(pc.binary_length(side).to_numpy(zero_copy_only=False) // 4)
-        hashes = np.frombuffer(b"".join(side.to_pylist()), "<u4")
-        members.append((np.repeat(np.arange(len(side), dtype=np.uint64), sizes[-1]) << np.uint64(32)) | hashes)
+        size, hashes = members_of(side)
+        sizes.append(size)
+        members.append((np.repeat(np.arange(len(side), dtype=np.uint64), sizes[-1]) << np.uint64(HASH_BITS)) | hashes)
     both = np.concatenate(members)
     both.sort(kind="stable")  # merges two sorted halves
-    shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(32)).astype(np.int64), minlength=len(left))
+    shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(HASH_BITS)).astype(np.int64), minlength=len(left))
     return shared / np.maximum(sizes[0] + sizes[1] - shared, 1)
 
 
@@ -179,6 +192,95 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return whole.select(*names, "left", "right").mapInArrow(run, pairs.schema)
 
 
+def pivot_pairs(labelled: DataFrame, number: int) -> DataFrame:
+    """(a, b, to, from): the texts of each band with the pivots that it draws
+    in this round, where their classes differ."""
+    # Each band draws its pivot by a hash that changes from round to round.  Most bands prefer
+    # texts that no class has taken in: as pivots they meet all members of a class, not one.
+    order = F.xxhash64("id", F.col("draw") if number else F.col("draw") % PIVOTS, F.lit(number))
+    taken = (F.col("id") != F.col("label")) & (F.col("draw") % 4 > 0)
+    part = F.pmod(F.xxhash64("id", F.lit(-1 - number)), F.lit(MORE_PIVOTS if number else 1))
+    pivots = labelled.groupBy("band", part.alias("part")).agg(F.min(F.struct(taken.alias("taken"), order.alias("order"), "id", "label")).alias("pivot"))
+    pivots = saved(pivots.select("band", F.col("pivot.id").alias("a"), F.col("pivot.label").alias("to")), "near-dedup-pivots")
+    pairs = labelled.join(pivots, "band").where("label != to")
+    return pairs.select("a", F.col("id").alias("b"), "to", F.col("label").alias("from")).dropDuplicates(["a", "b"])
+
+
+def slot_counts(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each slot occur in (shingles); a slot is the
+    upper bits of a shingle, so the size does not depend on the texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "shingles"):
+                slots, n = np.unique(members_of(part.column("shingles"))[1] >> np.uint64(HASH_BITS - SLOT_BITS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n.astype(np.int64))], ["slot", "n"])
+
+    counted = texts.select("shingles").mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    often = np.ones(1 << SLOT_BITS, np.int64)
+    often[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    return often
+
+
+def rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """(id, label, size, place, shingle) of (id, label, shingles): the rarest
+    shingles of each text, one of which every similar text has among its own.
+
+    All texts order their shingles in the same way, by frequency.  If the first
+    one that two texts share has ``place`` others before it, they share at most
+    ``size - place``.  Shingles that no other text has are left out.
+    """
+    often = texts.sparkSession.sparkContext.broadcast(slot_counts(texts))
+    names = ["id", "label"]
+    schema = T.StructType([*(texts.schema[x] for x in names), *T._parse_datatype_string("size int, place int, shingle long").fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "shingles"):
+                sizes, members = members_of(part.column("shingles"))
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                n = often.value[members >> np.uint64(HASH_BITS - SLOT_BITS)]
+                order = np.lexsort((members, n, row))
+                place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                rare = (place <= (1 - similarity) * sizes[row] + ROUNDING) & (n[order] > 1)
+                numbers = [x.astype(np.int32) for x in (sizes[row[rare]], place[rare])]
+                shingle = members[order][rare].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([*(part.column(x).take(pa.array(row[rare])) for x in names), *map(pa.array, numbers), pa.array(shingle)], schema.names)
+
+    return texts.select(*names, "shingles").mapInArrow(run, schema)
+
+
+def remaining_pairs(labelled: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """(a, b, to, from): all pairs of texts of different classes that can be
+    similar enough, among those that share a band with another class."""
+    # A band of two texts has compared them with its first pivot.
+    bands = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("n"))
+    unsettled = labelled.join(bands.where("least < most and n > 2").select("band"), "band", "left_semi").select("id", "label").distinct()
+    rare = saved(rare_shingles(saved(unsettled.join(texts, "id"), "near-dedup-unsettled"), similarity), "near-dedup-rare")
+    # The largest class that has a shingle meets only the others there, never itself.
+    owners = rare.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    owners = owners.agg(F.max(F.struct("n", "label")).alias("top"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    rare = rare.join(owners.select("shingle", F.col("top.label").alias("largest")), "shingle")
+    rare = saved(rare.withColumn("inside", F.col("label") == F.col("largest")).drop("largest"), "near-dedup-shared")
+    # Two texts share at least this part of both sizes together.
+    part = similarity / (1 + similarity)
+    smaller = rare.where(F.col("size") - F.col("place") + ROUNDING >= 2 * part * F.col("size"))
+    meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    smaller = smaller.withColumn("inside", F.explode(meets)).alias("x")
+    x, y = (lambda name: F.col(f"x.{name}")), (lambda name: F.col(f"y.{name}"))
+    least = part * (x("size") + y("size")) - ROUNDING
+    possible = (
+        (x("shingle") == y("shingle"))
+        & (x("inside") == y("inside"))
+        & (x("label") != y("label"))
+        & ((x("size") < y("size")) | (x("size") == y("size")) & (x("id") < y("id")))
+        & (x("size") - x("place") >= least)
+        & (y("size") - y("place") >= least)
+    )
+    pairs = smaller.join(rare.alias("y"), possible)
+    return pairs.select(x("id").alias("a"), y("id").alias("b"), x("label").alias("to"), y("label").alias("from")).dropDuplicates(["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILAR) -> DataFrame:
     """(key, class_id, in_class) for every row: the smallest key of its class
     of near duplicates, and whether the row is another one of that class.
@@ -196,26 +298,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     candidates = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
     texts = saved(bags(candidates).select("id", "bag.shingles"), "near-dedup-candidates")
 
-    labelled, tested, classes, number, quiet = members.withColumn("label", F.col("id")), None, None, 0, 0
-    while quiet < QUIET_ROUNDS:
-        # Each band draws its pivot by a hash that changes from round to round.  Most bands prefer
-        # texts that no class has taken in: as pivots they meet all members of a class, not one.
-        order = F.xxhash64("id", F.col("draw") if number else F.col("draw") % PIVOTS, F.lit(number))
-        taken = (F.col("id") != F.col("label")) & (F.col("draw") % 4 > 0)
-        part = F.pmod(F.xxhash64("id", F.lit(-1 - number)), F.lit(MORE_PIVOTS if number else 1))
-        pivots = labelled.groupBy("band", part.alias("part")).agg(F.min(F.struct(taken.alias("taken"), order.alias("order"), "id", "label")).alias("pivot"))
-        pivots = saved(pivots.select("band", F.col("pivot.id").alias("a"), F.col("pivot.label").alias("to")), "near-dedup-pivots")
-        pairs = labelled.join(pivots, "band").where("label != to").select("a", F.col("id").alias("b"), "to", F.col("label").alias("from")).dropDuplicates(["a", "b"])
+    labelled, tested, classes = members.withColumn("label", F.col("id")), None, None
+    for number in range(PIVOT_ROUNDS + 1):
+        pairs = pivot_pairs(labelled, number) if number < PIVOT_ROUNDS else remaining_pairs(labelled, texts, similarity)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti").select(*pairs.columns)
         pairs = saved(pairs, "near-dedup-pairs")
-        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
+        # A pair can come back with its ends exchanged.
+        turned = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        tested = turned if tested is None else tested.union(turned)
         found = saved(verified(pairs, texts, similarity), "near-dedup-links")
-        number += 1
         if found.isEmpty():
-            quiet += 1
             continue
-        quiet = 0
         # Only classes take part from here on: each new link joins two of them.
         joined = saved(connected_components(found.select(F.col("from").alias("a"), F.col("to").alias("b"))), "near-dedup-joined")
         renamed = joined.select(F.col("id").alias("label"), F.col("class").alias("new"))
@@ -226,8 +320,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     named = distinct.select("digest", "id")
     if classes is not None:
         named = named.join(classes, "id", "left").withColumn("id", F.coalesce("label", "id"))
-    whole = signed.select("id", "digest").join(saved(named.select("digest", F.col("id").alias("class_id")), "near-dedup-classes"), "digest")
-    return whole.select(F.col("id").alias(key), "class_id", (F.col("id") != F.col("class_id")).alias("in_class"))
+    named = saved(named.select("digest", F.col("id").alias("class_id")), "near-dedup-classes")
+    return signed.select("id", "digest").join(named, "digest").select(F.col("id").alias(key), "class_id", (F.col("id") != F.col("class_id")).alias("in_class"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,25 @@ def test_same_classes_as_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_pairs_in_a_large_family(spark):
+    """Texts made up from one template, each just below the limit to all others
+    but for a few pairs, which share only what the whole family shares and two
+    words more."""
+    rng = random.Random(5)
+    template = " ".join(f"t{i}" for i in range(100))
+    texts, partner = {}, {}
+    for i in range(4000):
+        own = [f"p{rng.getrandbits(60)}" for _ in range(13)]
+        if i % 100 == 1:
+            own[:2] = texts[i - 1].split()[100:102]
+            partner[i] = i - 1
+        texts[i] = f"{template} {' '.join(own)}"
+    bags = {i: shingles(texts[i]) for i in (0, 1, 2)}
+    assert similarity(bags[0], bags[1]) >= 0.8 > similarity(bags[0], bags[2]) > 0.78
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect() if r.in_class} == partner
+
+
 def test_tables(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     got = {r.doc_id: r.class_id for r in near_duplicate_documents(spark, sf001).collect()}
