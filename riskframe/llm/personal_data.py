@@ -15,6 +15,7 @@ most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,7 +55,7 @@ PATTERNS = {
         r"^(?:[1-9][0-9]?|1[0-9]{2}|2[01][0-9]|22[0-3])\.|^2[0-9A-Fa-f]{3}:",
     ),
     "card": Kind(
-        r"[0-9](?:[ -]?[0-9])++",
+        r"[0-9](?:[ -]?[0-9]){13,}+",  # shorter runs are no cards
         r"(?<![0-9.])[0-9]{4}([./_])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
         r"[0-9]{4}[./_][0-9]{4}[./_][0-9]{4}[./_]",
         r"(?i)\b(?:card|credit|visa|mastercard|amex|karte|carte|tarjeta|payment)\b",
@@ -68,35 +69,52 @@ PATTERNS = {
         r"^\+(?:1|7|20|27|3[0-9]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|^\(?[2-9][0-9]{2}",
     ),
 }
-SMALL_NUMBER = "0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+SMALL_NUMBER = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CONTEXT = 30  # characters in front of a span in which its labeler looks for words
 LABELERS = 5
+PLACES = 512  # added up in one go
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once.  Inside a function that
+    runs per array element, any other expression is computed each time."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum of all numbers before each one, for an array with some.  Every
+    step of an aggregate copies what it has built, so long arrays are added up
+    in pieces."""
+
+    def before(values: Column, start: Column) -> Column:
+        added = lambda done, x: F.array_append(done, F.element_at(done, -1) + x)
+        return F.slice(F.aggregate(values, F.array(start), added), F.lit(1), F.size(values))
+
+    def sums(pieces: Column) -> Column:
+        totals = F.transform(pieces, lambda piece: F.aggregate(piece, F.lit(0), lambda done, x: done + x))
+        return F.flatten(F.zip_with(pieces, before(totals, F.lit(0)), before))
+
+    places = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / PLACES).cast("int"))
+    return with_value(F.transform(places, lambda k: F.slice(numbers, k * PLACES + 1, F.lit(PLACES))), sums)
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Places of all matches, as structs of start, end, value and the text
     in front (back to the match before).  Positions count characters."""
-    between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    placed = F.aggregate(
-        F.arrays_zip(found.alias("value"), F.slice(between, F.lit(1), F.size(found)).alias("before")),
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)").alias("out")),
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["before"]) + F.length(x["value"])).alias("at"),
-            F.array_append(
-                done["out"],
-                F.struct(
-                    (done["at"] + F.length(x["before"])).alias("start"),
-                    (done["at"] + F.length(x["before"]) + F.length(x["value"])).alias("end"),
-                    x["value"].alias("value"),
-                    F.right(x["before"], F.lit(CONTEXT)).alias("before"),
-                ),
-            ).alias("out"),
-        ),
-    )
-    return F.when(F.size(found) > 0, placed["out"]).otherwise(
-        F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)")
-    )
+    pieces = F.arrays_zip(found.alias("value"), F.split(text, pattern, -1).alias("before"))  # the last piece has no match
+
+    def placed(x: Column, at: Column) -> Column:
+        start = at + F.length(x["before"])
+        end, before = start + F.length(x["value"]), F.right(x["before"], F.lit(CONTEXT))
+        return F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
+
+    def all_placed(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda x: F.length(x["before"]) + F.coalesce(F.length(x["value"]), F.lit(0)))
+        return F.filter(F.zip_with(pieces, with_value(lengths, running_sums), placed), lambda x: x["value"].isNotNull())
+
+    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)")
+    return F.when(text.rlike(pattern), with_value(pieces, all_placed)).otherwise(none)
 
 
 def passes(kind: str, value: Column) -> Column:
@@ -199,13 +217,13 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     found = saved(docs.select(F.col(key), candidates(body).alias("found")), "personal-data-candidates")
     counted = found.select(F.explode("found").alias("x")).groupBy("x.kind", "x.cell").count().collect()
     good = [f"{k}:{c}" for k, c in sorted(reliable_cells({(r["kind"], r["cell"]): r["count"] for r in counted}))]
-    base = F.filter("found", lambda x: x["base"])
-    clear = lambda x: ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+    found = found.withColumn("base", F.filter("found", lambda x: x["base"]))
+    clear = lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
     trusted = lambda x: F.concat_ws(":", x["kind"].cast("string"), x["cell"].cast("string")).isin(good) if good else F.lit(False)
     named = lambda x: F.struct(x["start"], F.element_at(F.lit(list(KINDS)), x["kind"] + 1).alias("kind"), x["end"])
     return found.select(
         key,
-        F.transform(base, named).alias("base"),
+        F.transform("base", named).alias("base"),
         F.transform(F.filter("found", lambda x: x["base"] | (trusted(x) & clear(x))), named).alias("spans"),
     )
 

@@ -37,6 +37,10 @@ TEXTS = [
     "1.2.3.4.5.6.7.8 256.1.1.1 001.002.0003.255 1.2.3 9.9.9.9é 10.0.0.300.1.1.1",
     "4539 1488 0343 6467 and 4539-1488-0343-6468, 79927398713 4539148803436467 1 2  3",
     "+1 (873) 555-9509 +44 20 7946 0958. +12 +1234567890123456 ++49(0)30-1234567- x",
+    "127.0.0.1 0.0.0.0 10.0.0.1 192.168.0.1, 000.0.00.000 1.2.3.0000256 1.2.3.00255",
+    "4111 1111 1111 1111\n4111-1111-1111-1111 4111 1111 1111 1111, 1234567890123 12345678901234567890",
+    ", ".join(str(7919 * i) for i in range(60_000)),
+    "\n".join(f"é{i}@b.com 10.0.{i % 300}.0" for i in range(30_000)),
     None, "", "7" * 40_000 + "a" * 40_000 + "@", "1." * 20_000, ("q@w.ee " * 3000),
 ]
 
