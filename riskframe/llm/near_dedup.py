@@ -8,12 +8,15 @@ texts agree in a component with a chance equal to their similarity.  Points
 later than the whole signature needs are never made.
 
 Signatures are cut into bands.  Texts that share a band are first compared
-with a pivot of that band, on their whole multisets, instead of with each
-other; linked texts form classes.  A second round draws new pivots for texts
-that share a band with another class.  This joins large classes at little
-cost.  What may still link two classes is then found without pivots: similar
-texts must share one of their rarest shingles, and all pairs that do are
-compared.
+with the one among them that shares bands with most texts, on their whole
+multisets, instead of with each other; linked texts form classes.  Texts of
+different classes that share two bands are compared in the same way.  This
+joins large classes with few comparisons.  What may still link two classes is
+then found without pivots: similar texts must share one of their rarest
+shingles, and all pairs that do are compared.
+
+Two similar texts are missed only if they share no band, which at similarity
+0.8 happens once in 30,000 pairs.
 """
 
 from __future__ import annotations
@@ -37,9 +40,7 @@ WORDS = 5  # of a shingle
 SIMILAR = 0.8
 BANDS, ROWS = 26, 5  # at similarity 0.8 a pair shares no band once in 30,000
 HASH_BITS = 44  # of a shingle, below the row number
-PIVOTS = 4  # different ones that the bands of one group draw in the first round
-MORE_PIVOTS = 16  # that every band draws in each later round
-PIVOT_ROUNDS = 2  # before all remaining pairs are compared; the result does not depend on it
+APART = (0, 1, 3)  # of the two bands that a group shares, by round; the result does not depend on it
 SLOT_BITS = 22  # of a shingle, by which its frequency is counted
 ROUNDING = 1e-6  # shingles by which a computed bound may be off
 
@@ -192,17 +193,21 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return whole.select(*names, "left", "right").mapInArrow(run, pairs.schema)
 
 
-def pivot_pairs(labelled: DataFrame, number: int) -> DataFrame:
-    """(a, b, to, from): the texts of each band with the pivots that it draws
-    in this round, where their classes differ."""
-    # Each band draws its pivot by a hash that changes from round to round.  Most bands prefer
-    # texts that no class has taken in: as pivots they meet all members of a class, not one.
-    order = F.xxhash64("id", F.col("draw") if number else F.col("draw") % PIVOTS, F.lit(number))
-    taken = (F.col("id") != F.col("label")) & (F.col("draw") % 4 > 0)
-    part = F.pmod(F.xxhash64("id", F.lit(-1 - number)), F.lit(MORE_PIVOTS if number else 1))
-    pivots = labelled.groupBy("band", part.alias("part")).agg(F.min(F.struct(taken.alias("taken"), order.alias("order"), "id", "label")).alias("pivot"))
-    pivots = saved(pivots.select("band", F.col("pivot.id").alias("a"), F.col("pivot.label").alias("to")), "near-dedup-pivots")
-    pairs = labelled.join(pivots, "band").where("label != to")
+def pivot_pairs(labelled: DataFrame, apart: int) -> DataFrame:
+    """(a, b, to, from): texts of (id, reach, bands, label) with the pivots of
+    their groups, where their classes differ.
+
+    With ``apart`` 0 a group shares one band and its pivot is the text that
+    meets most others: large families choose the same few central texts.  Else
+    a group shares two bands so far apart, which only very similar texts do,
+    and any text of it is the pivot."""
+    both = lambda band, i: F.xxhash64(band, F.get("bands", F.pmod(i + apart, F.size("bands"))))
+    groups = F.transform("bands", both) if apart else F.col("bands")
+    grouped = labelled.select("id", "label", "reach", F.explode(groups).alias("group"))
+    order = F.xxhash64("id", "group") if apart else -F.col("reach")
+    pivots = grouped.groupBy("group").agg(F.min(F.struct(order.alias("order"), "id", "label")).alias("pivot"), F.count(F.lit(1)).alias("n"))
+    pivots = saved(pivots.where("n > 1").select("group", F.col("pivot.id").alias("a"), F.col("pivot.label").alias("to")), "near-dedup-pivots")
+    pairs = grouped.join(pivots, "group").where("label != to")
     return pairs.select("a", F.col("id").alias("b"), "to", F.col("label").alias("from")).dropDuplicates(["a", "b"])
 
 
@@ -253,7 +258,8 @@ def rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
 def remaining_pairs(labelled: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(a, b, to, from): all pairs of texts of different classes that can be
     similar enough, among those that share a band with another class."""
-    # A band of two texts has compared them with its first pivot.
+    labelled = labelled.select("id", "label", F.explode("bands").alias("band"))
+    # A band of two texts has compared them with its pivot.
     bands = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("n"))
     unsettled = labelled.join(bands.where("least < most and n > 2").select("band"), "band", "left_semi").select("id", "label").distinct()
     rare = saved(rare_shingles(saved(unsettled.join(texts, "id"), "near-dedup-unsettled"), similarity), "near-dedup-rare")
@@ -291,16 +297,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     signed = saved(sign(docs, key, text).select(F.col(key).alias("id"), "sign.digest", "sign.bands"), "near-dedup-signatures")
     # Texts with equal words have equal bands and take part once.
     distinct = saved(signed.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "near-dedup-texts")
-    banded = distinct.select("id", F.posexplode("bands").alias("draw", "band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = saved(banded.join(saved(shared, "near-dedup-bands"), "band"), "near-dedup-members")
-    wanted = members.select("id").distinct()
-    candidates = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    banded = distinct.select("id", F.explode("bands").alias("band"))
+    shared = saved(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "near-dedup-bands")
+    reach = banded.join(shared, "band").groupBy("id").agg(F.sum("n").alias("reach"))
+    members = saved(distinct.select("id", "bands").join(reach, "id"), "near-dedup-members")
+    candidates = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(members.select("id"), "id", "left_semi").dropDuplicates(["id"])
     texts = saved(bags(candidates).select("id", "bag.shingles"), "near-dedup-candidates")
 
-    labelled, tested, classes = members.withColumn("label", F.col("id")), None, None
-    for number in range(PIVOT_ROUNDS + 1):
-        pairs = pivot_pairs(labelled, number) if number < PIVOT_ROUNDS else remaining_pairs(labelled, texts, similarity)
+    labelled, tested, classes, quiet = members.withColumn("label", F.col("id")), None, None, False
+    for apart in (*APART, None):
+        if quiet and apart is not None:
+            continue
+        pairs = remaining_pairs(labelled, texts, similarity) if apart is None else pivot_pairs(labelled, apart)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti").select(*pairs.columns)
         pairs = saved(pairs, "near-dedup-pairs")
@@ -308,7 +316,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         turned = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         tested = turned if tested is None else tested.union(turned)
         found = saved(verified(pairs, texts, similarity), "near-dedup-links")
-        if found.isEmpty():
+        quiet = found.isEmpty()
+        if quiet:
             continue
         # Only classes take part from here on: each new link joins two of them.
         joined = saved(connected_components(found.select(F.col("from").alias("a"), F.col("to").alias("b"))), "near-dedup-joined")
