@@ -89,21 +89,47 @@ class WordEncoder:
         return sizes[part].sum(1), flat[ranges(starts[part.ravel()], sizes[part.ravel()])]
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", text: str = "text") -> DataFrame:
+def vocabulary_of(tokenizer: Tokenizer) -> list[str | None]:
+    """The piece of every id."""
+    return [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+
+
+def joined_pieces(ids: np.ndarray, bounds: np.ndarray, pieces: pa.Array) -> pa.Array:
+    """The pieces of consecutive lists of ids, which start and end at
+    ``bounds``, with spaces between; ids without a piece are left out."""
+    known = (ids >= 0) & (ids < len(pieces))
+    ends = np.concatenate([[0], np.cumsum(known)])[bounds]
+    return pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), pieces.take(pa.array(ids[known]))), " ")
+
+
+def encode(docs: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """(key, ids) for every row: the ids that the tokenizer gives to the whole
     text, without added special tokens.
 
+    With ``decoded`` there is a third column of this name, the same as
+    ``decode`` adds, made where the ids are put together, which spares the
+    cluster a second Python process per core.
+
     Only for tokenizers that drop white space and never join words across it.
     A null text counts as empty and has no ids; other columns are ignored.
     """
     settings = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_of(tokenizer) if decoded else [])
+    pieces: list[pa.Array] = []  # made once in each task
 
     def work() -> WordEncoder:
         return WordEncoder(settings.value)
 
     def finish(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
-
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
+        if not decoded:
+            return lists
+        if not pieces:
+            pieces.append(pa.array(vocabulary.value, pa.string()))
+        return pa.StructArray.from_arrays([lists, joined_pieces(ids, bounds, pieces[0])], ["ids", "decoded"])
+
+    if decoded:
+        return per_distinct_word(docs, work, finish, "struct<ids: array<int>, decoded: string>", key, text).select(key, "value.*")
     return per_distinct_word(docs, work, finish, "array<int>", key, text).withColumnRenamed("value", "ids")
 
 
@@ -114,8 +140,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids", into: str
     fixes.  Null ids and ids outside the vocabulary are left out; null instead
     of a list gives null.  An earlier column ``into`` is replaced.
     """
-    size = tokenizer.get_vocab_size(with_added_tokens=True)
-    vocabulary = encoded.sparkSession.sparkContext.broadcast([tokenizer.id_to_token(i) for i in range(size)])
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(vocabulary_of(tokenizer))
     kept = [f for f in encoded.schema.fields if f.name != into]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +153,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids", into: str
                 part = batch.slice(start, end - start)
                 lists = part.column(ids)
                 flat = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
-                known = (flat >= 0) & (flat < len(pieces))
-                ends = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(sizes[start:end])])]
-                found = pieces.take(pa.array(flat[known]))
-                text = pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), found), " ")
+                text = joined_pieces(flat, np.concatenate([[0], np.cumsum(sizes[start:end])]), pieces)
                 columns = [*(part.column(f.name) for f in kept), pc.if_else(lists.is_valid(), text, None)]
                 yield pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), into])
         release_memory()
@@ -142,7 +164,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids", into: str
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
     tokenizer = load_tokenizer(tokenizer_dir)
-    both = decode(encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    both = encode(read_table(spark, data_dir, "documents"), tokenizer, decoded=True)
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

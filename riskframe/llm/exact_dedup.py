@@ -34,6 +34,11 @@ def content_hash(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def text_digest(text: Column) -> Column:
+    """``text_sha256`` of a text, the same for all that count as equal."""
+    return F.sha2(lower_ascii(F.coalesce(text, F.lit(""))), 256)
+
+
 def exact_duplicates(
     docs: DataFrame,
     key: str = "doc_id",

@@ -20,7 +20,9 @@ def test_same_as_library(spark):
     want = sorted((i, tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t, *_ in rows)
     assert [(r.doc_id, r.ids) for r in got] == want
     assert [r.decoded for r in got] == [tokenizer.decode(ids, skip_special_tokens=False) for _, ids in want]
-    assert encode(docs.limit(0), tokenizer).collect() == []
+    at_once = encode(docs, tokenizer, decoded=True).collect()
+    assert sorted(map(tuple, at_once)) == [tuple(r) for r in got]
+    assert encode(docs.limit(0), tokenizer).collect() == encode(docs.limit(0), tokenizer, decoded=True).collect() == []
 
 
 def test_unknown_ids(spark):
