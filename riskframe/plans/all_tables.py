@@ -16,10 +16,10 @@ from riskframe.sources.tables import CREDIT_TABLES, read_tables
 def build_all_tables_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Features of every labelled applicant from the application, credits at
     other lenders, earlier applications, balances and payments, written as a
-    Parquet table."""
+    Parquet table to ``out``, a new folder."""
     out = out or output_dir(spark, "build_all_tables_features")
     tables = read_tables(spark, data_dir, [t for t in CREDIT_TABLES if t != "application_test"])
-    all_tables_features(tables).write.mode("overwrite").parquet(out)
+    all_tables_features(tables).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -34,15 +34,15 @@ def import_csv_tables(
 
     ``<out>/tables`` then serves as the data folder of every other job, and
     ``<out>/quarantine`` holds the rows with unreadable cells and their text;
-    both replace earlier output of the same folder.  Repeated rows all count;
-    a table without rows reports zeros.
+    neither may exist before.  Repeated rows all count; a table without rows
+    reports zeros.
     """
     out = out or output_dir(spark, "import_csv_tables")
     tables, lost = {}, None
     for name, schema in schemas.items():
         rows = scan_csv_table(spark, f"{csv_dir}/{name}.csv", schema, numbers.get(name, ()))
-        rows.drop(UNREADABLE).write.mode("overwrite").parquet(table_path(f"{out}/tables", name))
-        rows.where(F.col(UNREADABLE).isNotNull()).write.mode("overwrite").parquet(table_path(f"{out}/quarantine", name))
+        rows.drop(UNREADABLE).write.parquet(table_path(f"{out}/tables", name))
+        rows.where(F.col(UNREADABLE).isNotNull()).write.parquet(table_path(f"{out}/quarantine", name))
         tables[name] = read_table(spark, f"{out}/tables", name)
         cells = read_table(spark, f"{out}/quarantine", name).select(F.lit(name).alias("table_name"), F.inline(UNREADABLE))
         lost = cells if lost is None else lost.union(cells)

@@ -8,6 +8,8 @@ should beat.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,7 @@ from riskframe.operators import metrics as M
 from riskframe.plans.feature_tables import training_features
 from riskframe.plans.sqlparts import compact_features_sql
 from riskframe.runtime import output_dir
-from riskframe.sources import score_files as SF
-from riskframe.sources.text_files import read_numbered_lines, write_lines
+from riskframe.sources.roc_lists import read_predictions, read_roc_lists, write_roc_lists
 
 RULE_THRESHOLD = 0.25
 
@@ -94,28 +95,29 @@ SELECT tp, tn, fp, fn, precision, recall, f1, accuracy, area_under_roc, area_und
 
 
 def export_roc_inputs(spark: SparkSession, data_dir: str, method: str = "rule_score") -> DataFrame:
-    """Write the scorer's positive ids (one per line) and its score file
-    (method line, then id and score per line) as text folders, then read
-    both back through the score-file parsers."""
-    pred = _predictions(spark, data_dir).select(
-        F.col("SK_ID_CURR").cast("string").alias("id"), "score", (F.col("TARGET") == 1).alias("positive")
-    )
+    """Write the scorer's positive ids and its score file as text lists, then
+    read both back through the score-file parsers."""
     out = output_dir(spark, "export_roc_inputs")
-    write_lines(pred.where("positive").select("id"), f"{out}/positives", order_cols=["id"])
-    header = spark.range(1).select(F.lit(0).alias("_k"), F.lit("").alias("id"), F.lit(method).alias("line"))
-    body = pred.select(
-        F.lit(1).alias("_k"), "id", F.concat_ws(" ", "id", F.col("score").cast("string")).alias("line")
-    )
-    write_lines(header.unionByName(body).select("line", "_k", "id"), f"{out}/scores", order_cols=["_k", "id"])
-
-    score_lines = read_numbered_lines(spark, f"{out}/scores").select(
-        F.lit(0).cast("long").alias("run_id"), F.lit(f"{out}/scores").alias("file_name"), "line_no", "line"
-    )
-    positive_lines = read_numbered_lines(spark, f"{out}/positives").select(
-        F.lit(0).cast("long").alias("run_id"), "line_no", "line"
+    scored = _predictions(spark, data_dir).select(
+        F.col("SK_ID_CURR").cast("string").alias("id"), "score", (F.col("TARGET") == 1).alias("positive")
     )
-    back = SF.labelled_scores(score_lines, positive_lines)
-    return back.select("id", "score", (F.col("label") == 1).alias("positive"))
+    write_roc_lists(scored, out, method)
+    return read_roc_lists(spark, out).drop("method")
+
+
+def roc_lists_from_saved_predictions(spark: SparkSession, saved: Mapping[str, str], out: str | None = None) -> DataFrame:
+    """(model, id, score, positive) of predictions saved as header CSV, given
+    as the path of each model's file.
+
+    ``<out>/<model>``, a new folder, gets the model's score list and list of
+    positive ids; the result is what these hold when read back."""
+    out = out or output_dir(spark, "roc_lists")
+    result = None
+    for model, path in saved.items():
+        write_roc_lists(read_predictions(spark, path), f"{out}/{model}", model)
+        rows = read_roc_lists(spark, f"{out}/{model}").withColumnRenamed("method", "model")
+        result = rows if result is None else result.unionByName(rows)
+    return result
 
 
 EXPORT_ROC_INPUTS_SQL = (

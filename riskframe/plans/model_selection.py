@@ -30,14 +30,14 @@ AT_ONCE = 4  # forests trained side by side
 
 def oversample_minority(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """New late-payer rows between existing ones, as many as make both classes
-    equal.  ``<out>/balanced`` holds them together with the existing rows,
-    replacing earlier output there."""
+    equal.  ``<out>/balanced``, a new folder, holds them together with the
+    existing rows."""
     out = out or output_dir(spark, "oversample_minority")
     rows = complete_rows(stored_features(spark, data_dir, "oversample_minority"))
-    oversample(rows).write.mode("overwrite").parquet(f"{out}/new_rows")
+    oversample(rows).write.parquet(f"{out}/new_rows")
     new = spark.read.parquet(f"{out}/new_rows")
     balanced = rows.unionByName(new.withColumn(LABEL, F.lit(1)).drop("weight"), allowMissingColumns=True)
-    balanced.write.mode("overwrite").parquet(f"{out}/balanced")
+    balanced.write.parquet(f"{out}/balanced")
     return new
 
 

@@ -26,7 +26,7 @@ from riskframe.operators.history import KEY
 from riskframe.plans.feature_tables import _applications, _bureau, training_features
 from riskframe.plans.sqlparts import compact_features_sql, uniform
 from riskframe.runtime import output_dir
-from riskframe.sources.reports import write_csv
+from riskframe.sources.reports import read_csv, write_csv
 from riskframe.sources.tables import read_table
 
 SEVEN_FEATURES = (*COMPACT_FEATURES, "previous_loans_count")
@@ -264,18 +264,45 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema)
 
 
-def batch_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the linear SVM on all labelled applicants (undersampled to 0.6)
-    and predict a class for every unlabelled applicant; writes a header CSV
-    of SK_ID_CURR and TARGET."""
-    features = stored_features(spark, data_dir, "batch_score_applications")
+def unlabelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(SK_ID_CURR, TARGET): the class that the linear SVM, fitted on all
+    labelled applicants (undersampled to 0.6), predicts for every unlabelled
+    one.  Missing features are 0."""
+    features = stored_features(spark, data_dir, "unlabelled_predictions")
     train = ML.assemble(S.undersample(complete_rows(features), KEY, SVM_SHARE))
     model = ML.fit(ML.linear_svm(), train)
     unlabelled = compact_features(
         _applications(spark, data_dir, "application_test"), _bureau(spark, data_dir),
         labelled=False, how="left", fill_missing_history=True,
     ).fillna(0.0, subset=list(COMPACT_FEATURES))
-    scored = ML.score(model, ML.assemble(unlabelled), (KEY,)).select(KEY, F.col("prediction").alias(LABEL))
+    return ML.score(model, ML.assemble(unlabelled), (KEY,)).select(KEY, F.col("prediction").alias(LABEL))
+
+
+PREDICTED = f"{KEY} long, {LABEL} int"
+
+
+def batch_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict a class for every unlabelled applicant; writes a header CSV of
+    SK_ID_CURR and TARGET."""
     out = output_dir(spark, "batch_score_applications")
-    write_csv(scored, f"{out}/predictions_csv")
-    return spark.read.option("header", True).schema(f"{KEY} long, {LABEL} int").csv(f"{out}/predictions_csv")
+    write_csv(unlabelled_predictions(spark, data_dir), f"{out}/predictions_csv")
+    return read_csv(spark, f"{out}/predictions_csv", PREDICTED)
+
+
+def score_unlabelled_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Deliver the predicted class of every unlabelled applicant as header CSV
+    in ``out``, a new folder, and return what the files hold when read back.  A
+    file that lacks a prediction or holds anything else stops the job."""
+    made = _stored(spark, unlabelled_predictions(spark, data_dir), "score_unlabelled_csv", "predictions")
+    out = out or f"{output_dir(spark, 'score_unlabelled_csv')}/predictions_csv"
+    write_csv(made, out)
+    return delivered(made, read_csv(spark, out, PREDICTED))
+
+
+def delivered(made: DataFrame, back: DataFrame) -> DataFrame:
+    """``back``, if it holds the same rows as ``made``, each as often."""
+    both = made.withColumn("n", F.lit(1)).unionByName(back.withColumn("n", F.lit(-1)))
+    different = both.groupBy(*made.columns).agg(F.sum("n").alias("n")).where("n != 0").limit(5).collect()
+    if different:
+        raise RuntimeError(f"the delivered file differs from the predictions, among others in {different}")
+    return back

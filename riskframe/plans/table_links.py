@@ -21,12 +21,12 @@ LINKS = (
 def check_table_links(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Orphaned rows, parents without children and multiplicity of each link
     between the credit tables, to know before joining them.  The keys that the
-    parent lacks go to ``<out>/orphans``, replacing earlier output there."""
+    parent lacks go to ``<out>/orphans``, a new folder."""
     out = out or output_dir(spark, "check_table_links")
-    key_counts(read_tables(spark, data_dir), LINKS).write.mode("overwrite").parquet(f"{out}/key_counts")
+    key_counts(read_tables(spark, data_dir), LINKS).write.parquet(f"{out}/key_counts")
     keys = link_keys(spark.read.parquet(f"{out}/key_counts"), LINKS)
     orphans = keys.where("not in_parent").drop("in_parent")
-    orphans.write.mode("overwrite").partitionBy("child_table", "parent_table").parquet(f"{out}/orphans")
+    orphans.write.partitionBy("child_table", "parent_table").parquet(f"{out}/orphans")
     return link_report(keys, LINKS)
 
 

@@ -43,8 +43,8 @@ def nested_profile(profile: DataFrame) -> DataFrame:
 
 
 def write_nested_profile(profile: DataFrame, path: str) -> None:
-    """Write the nested report as JSON lines, replacing earlier output."""
-    nested_profile(profile).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write the nested report as JSON lines to a new folder."""
+    nested_profile(profile).write.option("ignoreNullFields", "false").json(path)
 
 
 def read_nested_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -62,10 +62,9 @@ def read_nested_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header CSV folder, replacing earlier output."""
+    """Header CSV files in a new folder."""
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

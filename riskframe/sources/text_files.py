@@ -16,14 +16,14 @@ from riskframe.operators.ranking import running_totals
 
 
 def write_lines(lines: DataFrame, path: str, order_cols=None) -> None:
-    """Write a one-column string DataFrame as text, one line per row,
-    replacing earlier output.  With ``order_cols`` the lines are written in
+    """Write a one-column string DataFrame as text, one line per row, to
+    a new folder.  With ``order_cols`` the lines are written in
     that order across the numbered part files."""
     df = lines
     if order_cols:
         df = df.orderBy(*order_cols)
         df = df.select(df.columns[0]) if len(df.columns) > 1 else df
-    df.write.mode("overwrite").text(path)
+    df.write.text(path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
