@@ -1,17 +1,17 @@
 """Jobs that keep stored results current as new row batches arrive.
 
-Both keep their result in a ``VersionedTable``: each applied batch writes
-one new version and is recorded, so applying a batch again changes nothing.
+Both keep their result in a ``LoggedTable``: a batch writes rows in proportion
+to its own size and is recorded, so applying it again changes nothing.
 
 * ``refresh_feature_table`` recomputes the compact features only for the
   applicants that the new batch touches (new applications or new credit
-  rows) and keeps every other stored row as it is.  A touched applicant's
-  features depend on all of its credit rows, so those keys are recomputed
-  from the full tables, restricted to them by semi-joins.
-* ``apply_profile_batch`` keeps, per table column, how many stored rows hold
-  each value (null included).  A new batch is reduced to the same counts and
-  added in one aggregate; distinct and missing counts of the profile follow
-  from that state without rereading any earlier batch.
+  rows) and adds them to the log; the newest row of an applicant counts.  A
+  touched applicant's features depend on all of its credit rows, so those keys
+  are recomputed from the full tables, restricted to them by semi-joins.
+* ``apply_profile_batch`` logs the values of the batch and marks those that no
+  earlier batch had.  Earlier values are looked up, never written again, and
+  each column's counts are kept beside them, so that the profile needs only the
+  counts.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from riskframe.operators import features as FT
 from riskframe.operators import profile as P
 from riskframe.operators.history import KEY, restrict_to_keys
-from riskframe.sources.versioned import VersionedTable
+from riskframe.sources.logged import VERSION, LoggedTable
 
 FEATURE_COLUMNS = (*FT.COMPACT_FEATURES, FT.LABEL, KEY)
+SNAPSHOT_AFTER = 50  # batches that a reader of the features has to merge at most
+VALUE = ["table_name", "position", "value"]
 
 
 def refresh_feature_table(
@@ -46,54 +48,46 @@ def refresh_feature_table(
     The first call (nothing stored yet) with every row as the batch builds
     the table.  Returns the stored table after the refresh.
     """
-    table = VersionedTable(spark, root)
-    if table.has_batch(batch_id):
-        return table.current()
-    touched = new_applications.select(KEY).unionByName(new_history.select(KEY)).distinct()
-    recomputed = FT.compact_features(
-        restrict_to_keys(applications, touched), restrict_to_keys(history, touched)
-    ).select(*FEATURE_COLUMNS)
-    stored = table.current()
-    merged = recomputed if stored is None else stored.join(touched, KEY, "left_anti").unionByName(recomputed)
-    table.commit(merged, batch_id)
-    return table.current()
-
-
-def _value_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, column_name, position, value, n) for every stored value of
-    every column, plus one zero-count row per column so that the columns of
-    a table without rows are still known."""
-    columns = P.schema_columns(spark, tables)
-    parts = None
+    table = LoggedTable(spark, root)
+    if not table.has_batch(batch_id):
+        touched = new_applications.select(KEY).unionByName(new_history.select(KEY)).distinct()
+        recomputed = FT.compact_features(restrict_to_keys(applications, touched), restrict_to_keys(history, touched))
+        table.append(recomputed.select(*FEATURE_COLUMNS), batch_id)
+        if len(table.live()) > SNAPSHOT_AFTER:
+            table.append(newest(table.rows()), f"snapshot after {batch_id}", snapshot=True)
+    return newest(table.rows())
+
+
+def newest(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """The row of each key that was written last."""
+    columns = [c for c in rows.columns if c != VERSION]
+    return rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), VERSION).alias("row")).select("row.*")
+
+
+def batch_values(tables: Mapping[str, DataFrame], known: DataFrame | None) -> DataFrame:
+    """(table_name, position, value, n, new): how often each value of each
+    column occurs, null included, and whether it is not among ``known``."""
+    values = None
     for t, df in tables.items():
         v = P.value_rows(t, df)
-        parts = v if parts is None else parts.unionByName(v)
-    counts = parts.groupBy("table_name", "position", "value").agg(F.count(F.lit(1)).alias("n"))
-    named = counts.join(F.broadcast(columns), ["table_name", "position"])
-    zero = columns.select("table_name", "position", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"),
-                          "column_name")
-    return named.select("table_name", "position", "value", "n", "column_name").unionByName(zero)
-
-
-def profile_from_counts(value_counts: DataFrame) -> DataFrame:
-    """The ranked column profile from per-value counts: unique_count counts
-    values held by at least one row (null once), missing_values the rows
-    holding null, percentage = 100 * missing / rows of the table."""
-    per_column = value_counts.groupBy("table_name", "column_name", "position").agg(
-        F.count_if(F.col("n") > 0).alias("unique_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("missing_values"),
-    )
-    rows = value_counts.where(F.col("position") == 1).groupBy("table_name").agg(F.sum("n").alias("rows"))
-    return P.rank_profile(
-        per_column.join(rows, "table_name").select(
-            "table_name",
-            "column_name",
-            F.col("position").cast("int").alias("position"),
-            F.col("unique_count").cast("long").alias("unique_count"),
-            "missing_values",
-            F.round(F.try_divide(F.col("missing_values") * 100.0, F.col("rows").cast("double")), 2).alias("percentage"),
-        )
+        values = v if values is None else values.unionByName(v)
+    counts = values.groupBy(*VALUE).agg(F.count(F.lit(1)).alias("n"))
+    if known is None:
+        return counts.withColumn("new", F.lit(True))
+    same = lambda x, y: (x.table_name == y.table_name) & (x.position == y.position) & x.value.eqNullSafe(y.value)
+    # A small batch is sent to the tasks that read the known values, which stay where they are.
+    asked = counts.select(*VALUE)
+    found = known.where("new").select(*VALUE).alias("k").join(asked, same(known, asked), "left_semi").withColumn("old", F.lit(True))
+    return counts.join(found, same(counts, found), "left").select(counts["*"], F.col("old").isNull().alias("new"))
+
+
+def profile_from_counts(counts: DataFrame) -> DataFrame:
+    """The ranked column profile from the counts of all batches."""
+    columns = counts.groupBy("table_name", "column_name", "position").agg(
+        *[F.sum(c).alias(c) for c in ("unique_count", "missing_values", "rows")]
     )
+    share = F.round(F.try_divide(F.col("missing_values") * 100.0, F.col("rows").cast("double")), 2)
+    return P.rank_profile(columns.withColumn("percentage", share))
 
 
 def apply_profile_batch(
@@ -101,11 +95,14 @@ def apply_profile_batch(
 ) -> DataFrame:
     """Add a batch of appended rows (any subset of tables) to the profile
     state under ``root`` and return the ranked profile of all rows so far."""
-    table = VersionedTable(spark, root)
-    if not table.has_batch(batch_id):
-        batch = _value_counts(spark, tables)
-        stored = table.current()
-        merged = batch if stored is None else stored.unionByName(batch)
-        state = merged.groupBy("table_name", "column_name", "position", "value").agg(F.sum("n").cast("long").alias("n"))
-        table.commit(state, batch_id)
-    return profile_from_counts(table.current())
+    values, counts = LoggedTable(spark, f"{root}/values"), LoggedTable(spark, f"{root}/counts")
+    if not values.has_batch(batch_id):
+        values.append(batch_values(tables, values.rows()), batch_id)
+    if not counts.has_batch(batch_id):  # they follow from the stored values, also after a stop in between
+        missing = F.when(F.col("value").isNull(), F.col("n")).otherwise(0)
+        own = values.rows(batch_id).groupBy("table_name", "position").agg(
+            F.count_if("new").alias("unique_count"), F.sum(missing).alias("missing_values"), F.sum("n").alias("rows")
+        )
+        # Columns of a table without rows are known too.
+        counts.append(P.schema_columns(spark, tables).join(own, ["table_name", "position"], "left").fillna(0).coalesce(1), batch_id)
+    return profile_from_counts(counts.rows())

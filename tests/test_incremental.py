@@ -4,6 +4,7 @@ with the batch jobs over all rows, across restarts and repeated batches."""
 import json
 import math
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -11,8 +12,9 @@ from riskframe.operators import features as FT
 from riskframe.operators import history as H
 from riskframe.operators import profile as P
 from riskframe.operators.sampling import bernoulli_sample
-from riskframe.plans import credit_history
+from riskframe.plans import credit_history, incremental
 from riskframe.plans.incremental import apply_profile_batch, refresh_feature_table
+from riskframe.sources.logged import LoggedTable
 from riskframe.sources.tables import read_table, read_tables
 from riskframe.streaming.jobs import update_history_status, update_missing_counts
 from tests.oracle import rows_of
@@ -80,6 +82,48 @@ def test_incremental_profile_matches_full_profile(spark, odd):
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
+def files(folder):
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark):
+    """Earlier files stay as they are; the new ones hold what the batch brought."""
+    schema = "SK_ID_CURR long, note string"
+    root, rows = _scratch(), [(i, f"n{i}") for i in range(1000)]
+    apply_profile_batch(spark, root, {"t": spark.createDataFrame(rows, schema)}, "large")
+    before = files(root)
+    small = spark.createDataFrame([(5, "n5"), (5, None), (2000, "n1")], schema)
+    profile = {r.column_name: r for r in apply_profile_batch(spark, root, {"t": small}, "small").collect()}
+    assert (profile["SK_ID_CURR"].unique_count, profile["note"].unique_count, profile["note"].missing_values) == (1001, 1001, 1)
+    after = files(root)
+    assert before.items() <= after.items()
+    new = [str(p) for p in after.keys() - before.keys() if "/values/data/" in str(p)]
+    assert spark.read.parquet(*new).count() == 5
+
+    apps = [(i, 0, "0.5", "0.5", "0.5", "10", "20") for i in range(200)]
+    applications = spark.createDataFrame(apps, "SK_ID_CURR long, TARGET int, EXT_SOURCE_1 string, EXT_SOURCE_2 string, EXT_SOURCE_3 string, AMT_CREDIT string, AMT_INCOME_TOTAL string")
+    credits = spark.createDataFrame([(i, i, 0, -10) for i in range(200)], BUREAU_SCHEMA + ", DAYS_CREDIT int")
+    more = spark.createDataFrame([(7, 900, 3, -20)], BUREAU_SCHEMA + ", DAYS_CREDIT int")
+    root = _scratch()
+    refresh_feature_table(spark, root, applications, credits, applications, credits, "large")
+    before = files(root)
+    rows = refresh_feature_table(spark, root, applications, credits.union(more), applications.limit(0), more, "small")
+    assert rows.count() == 200 and rows.where("SK_ID_CURR = 7").head().late_loan_ratio == 0.5
+    new = [str(p) for p in files(root).keys() - before.keys() if "/data/" in str(p)]
+    assert before.items() <= files(root).items() and spark.read.parquet(*new).count() == 1
+
+
+def test_snapshots_replace_the_batches_before(spark):
+    table = LoggedTable(spark, _scratch())
+    assert table.rows() is None
+    for i in range(4):
+        table.append(spark.createDataFrame([(1, i), (10 + i, i)], "SK_ID_CURR int, x int"), f"b{i}")
+        if i == 2:
+            table.append(incremental.newest(table.rows()), "all", snapshot=True)
+    assert len(table.live()) == 2 and table.has_batch("b0")
+    assert sorted(map(tuple, incremental.newest(table.rows()).collect())) == [(1, 3), (10, 0), (11, 1), (12, 2), (13, 3)]
+
+
 def test_dump_rows_round_trip(spark, odd):
     lines = credit_history.dump_rows_as_text(spark, odd)
     bureau = read_table(spark, odd, "bureau")
