@@ -4,7 +4,8 @@ An ARC file starts with a version block that names the fields of its record
 lines; version 1 has five fields, version 2 ten.  Every record states the
 length of what follows.  The converter reads records by these lengths and
 synthesises what WARC asks for: record ids, dates, types and digests.  Of
-equal payloads, the latest capture is kept in full and the others refer to it.
+equal payloads, the latest capture is kept in full and the others refer to it;
+of several at the same time, that with the last address.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ def mark_revisits(records: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     """Add ``original``, a struct of date, record_id and uri of the latest
     capture with the same payload, to responses that repeat it; else null."""
     known = (F.col("type") == "response") & (F.length("payload") >= least)
-    latest = F.max(F.struct("date", "record_id", "uri")).alias("original")
+    latest = F.max(F.struct("date", "uri", "record_id")).alias("original")
     originals = records.where(known).groupBy("sha1").agg(latest, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     marked = records.join(saved(originals, "archive-originals"), "sha1", "left")
     repeats = known & (F.col("original.record_id") != F.col("record_id"))
@@ -124,7 +125,8 @@ def warc_text(records: DataFrame) -> DataFrame:
 
 def convert_archives(archives: DataFrame, path: str) -> None:
     """Convert ARC files, given as (path, content), to gzipped WARC files in
-    the new folder ``path``."""
+    the new folder ``path``.  A file without content has no records, repeated
+    records refer to one of them, and no files at all give an empty folder."""
     warc_text(mark_revisits(read_arc(archives))).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
