@@ -36,7 +36,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = running_totals(raw.withColumn("_one", F.lit(1)), [], ["_file", "_block", "_seq"], ["_one"],
                               position_col="line_no")
-    return numbered.select(F.col("line_no").cast("int").alias("line_no"), "line")
+    return numbered.select(F.col("line_no").cast("long").alias("line_no"), "line")
 
 
 def rows_as_json_lines(df: DataFrame, keep_nulls: bool = False) -> DataFrame:
