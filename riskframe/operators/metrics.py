@@ -141,6 +141,22 @@ def ranked_curve(
     )
 
 
+def recall_cutoffs(
+    scored: DataFrame, group_cols: Sequence[str], percent: int = 90, score: str = "score", label: str = "label"
+) -> DataFrame:
+    """Per group the highest ``cutoff`` at which the rows scoring at least that
+    much hold ``percent`` of the positives, with tp, fp, fn and tn there.
+    Groups without a positive are absent; equal scores stay together."""
+    dist = score_distribution(scored, group_cols, score, label)
+    run = running_totals(dist, group_cols, [F.col(score).desc()], ["pos", "neg"], total_suffix="_all")
+    enough = run.where((F.col("pos_all") > 0) & (100 * F.col("pos_cum") >= percent * F.col("pos_all")))
+    best = enough.groupBy(*group_cols).agg(F.max_by(F.struct(score, "pos_cum", "neg_cum", "pos_all", "neg_all"), score).alias("at"))
+    return best.select(
+        *group_cols, F.col(f"at.{score}").alias("cutoff"), F.col("at.pos_cum").alias("tp"), F.col("at.neg_cum").alias("fp"),
+        F.expr("at.pos_all - at.pos_cum").alias("fn"), F.expr("at.neg_all - at.neg_cum").alias("tn"),
+    )
+
+
 def approx_area_under_roc(
     scored: DataFrame,
     group_cols: Sequence[str],

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import profile as P
+from riskframe.operators.drift import compare_columns
+from riskframe.operators.features import LABEL, MEASURE_COLUMNS
+from riskframe.operators.history import KEY
+from riskframe.plans.sqlparts import num
 from riskframe.runtime import output_dir
 from riskframe.sources import reports as R
 from riskframe.sources.tables import CREDIT_TABLES, read_table, read_tables
@@ -174,3 +178,43 @@ SELECT OCCUPATION_TYPE, CAST(COUNT(*) AS BIGINT) AS rows,
        COUNT(*) * 100.0 / (SELECT COUNT(*) FROM application_train) AS pct
 FROM application_train GROUP BY OCCUPATION_TYPE
 """
+
+
+def compare_applicant_populations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which unlabelled applicants differ from the labelled
+    ones, most different first."""
+    labelled, unlabelled = (read_table(spark, data_dir, t) for t in ("application_train", "application_test"))
+    columns = [c for c in labelled.columns if c in unlabelled.columns and c != KEY]
+    found = compare_columns(labelled, unlabelled, columns, MEASURE_COLUMNS)
+    return found.withColumnsRenamed({"left_missing": "labelled_missing", "right_missing": "unlabelled_missing"})
+
+
+COMPARE_APPLICANT_POPULATIONS_SQL = f"""
+WITH cells AS (
+  SELECT 1 AS l, 0 AS r, column_name, value
+  FROM (SELECT COLUMNS(* EXCLUDE ({KEY}, {LABEL}))::VARCHAR FROM application_train) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+  UNION ALL
+  SELECT 0, 1, column_name, value
+  FROM (SELECT COLUMNS(* EXCLUDE ({KEY}))::VARCHAR FROM application_test) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+), kinds AS (
+  SELECT column_name, data_type <> 'VARCHAR' OR column_name IN {MEASURE_COLUMNS} AS is_number
+  FROM duckdb_columns() WHERE table_name = 'application_test' AND column_name <> '{KEY}'
+), typed AS (
+  SELECT column_name, is_number, l, r, CASE WHEN is_number THEN {num('value')} END AS number, CASE WHEN NOT is_number THEN value END AS text
+  FROM kinds LEFT JOIN cells USING (column_name)
+), counts AS (
+  SELECT column_name, number, text, SUM(l) AS l, SUM(r) AS r FROM typed WHERE number IS NOT NULL OR text IS NOT NULL GROUP BY ALL
+), shares AS (
+  SELECT column_name, number, l / NULLIF(SUM(l) OVER w, 0) AS l, r / NULLIF(SUM(r) OVER w, 0) AS r FROM counts WINDOW w AS (PARTITION BY column_name)
+), gaps AS (
+  SELECT column_name, number, ABS(l - r) AS own, ABS(SUM(l) OVER w - SUM(r) OVER w) AS upto FROM shares WINDOW w AS (PARTITION BY column_name ORDER BY number)
+), differences AS (
+  SELECT column_name, COALESCE(MAX(upto) FILTER (WHERE number IS NOT NULL), SUM(own) FILTER (WHERE number IS NULL) / 2) AS difference FROM gaps GROUP BY ALL
+), missing AS (
+  SELECT column_name, SUM(l) FILTER (WHERE number IS NULL AND text IS NULL) / NULLIF(SUM(l), 0) AS l,
+         SUM(r) FILTER (WHERE number IS NULL AND text IS NULL) / NULLIF(SUM(r), 0) AS r, SUM(l) AS nl, SUM(r) AS nr FROM typed GROUP BY ALL
+)
+SELECT column_name, CASE WHEN nl > 0 THEN COALESCE(m.l, 0) END AS labelled_missing, CASE WHEN nr > 0 THEN COALESCE(m.r, 0) END AS unlabelled_missing,
+       difference, CAST(ROW_NUMBER() OVER (ORDER BY ROUND(difference, 12) DESC NULLS LAST, column_name) AS INTEGER) AS rank
+FROM missing m LEFT JOIN differences USING (column_name)
+"""

@@ -231,3 +231,33 @@ SELECT f.run_id, f.file_name, m.method, CAST(t.P + t.N AS BIGINT) AS scored_rows
 FROM files f LEFT JOIN methods m ON f.file_name = m.file_name
 LEFT JOIN totals t ON f.file_name = t.file_name LEFT JOIN a ON f.file_name = a.file_name
 """
+
+
+def choose_score_cutoffs(spark: SparkSession, data_dir: str, percent: int = 90) -> DataFrame:
+    """Per score file the highest cut-off that catches ``percent`` of the
+    positives, and what it costs; null where a file has none."""
+    score_lines, positive_lines = _lines(spark, data_dir)
+    cutoffs = M.recall_cutoffs(SF.labelled_scores(score_lines, positive_lines), ["file_name"], percent)
+    files = _files(score_lines).join(SF.file_methods(score_lines), "file_name", "left").join(cutoffs, "file_name", "left")
+    flagged = F.try_divide((F.col("tp") + F.col("fp")).cast("double"), F.expr("tp + fp + fn + tn"))
+    return files.select(
+        "run_id", "file_name", "method", "cutoff", "tp", "fp", "fn", "tn", *M.threshold_columns(), flagged.alias("flagged_share")
+    )
+
+
+CHOOSE_SCORE_CUTOFFS_SQL = f"""
+WITH {SCORED_SQL}, methods AS (
+  SELECT file_name, {trimmed('line')} AS method FROM score_lines WHERE line_no = 1
+), enough AS (
+  SELECT file_name, MAX(score) AS cutoff FROM (
+    SELECT file_name, score, SUM(label) OVER (PARTITION BY file_name ORDER BY score DESC) AS tp FROM labelled
+  ) JOIN totals USING (file_name) WHERE P > 0 AND 10 * tp >= 9 * P GROUP BY file_name
+), counts AS (
+  SELECT file_name, cutoff, COUNT(*) FILTER (WHERE score >= cutoff AND label = 1) AS tp, COUNT(*) FILTER (WHERE score >= cutoff AND label = 0) AS fp,
+         COUNT(*) FILTER (WHERE score < cutoff AND label = 1) AS fn, COUNT(*) FILTER (WHERE score < cutoff AND label = 0) AS tn
+  FROM labelled JOIN enough USING (file_name) GROUP BY ALL
+)
+SELECT run_id, f.file_name, method, cutoff, tp, fp, fn, tn, tp / (tp + fp) AS precision, tp / (tp + fn) AS recall,
+       2.0 * tp / (2 * tp + fp + fn) AS f1, (tp + tn) / (tp + fp + fn + tn) AS accuracy, (tp + fp) / (tp + fp + fn + tn) AS flagged_share
+FROM files f LEFT JOIN methods m ON f.file_name = m.file_name LEFT JOIN counts c ON f.file_name = c.file_name
+"""
