@@ -31,22 +31,12 @@ def trim_blanks(c: str | Column) -> Column:
     return F.trim(_col(c), F.lit(BLANKS))
 
 
-def is_decimal_text(c: str | Column) -> Column:
-    """True when the trimmed text reads as a decimal number."""
-    return trim_blanks(c).rlike(DECIMAL_PATTERN)
-
-
 def parse_decimal(c: str | Column) -> Column:
     """The trimmed text as a double, or null when it is not a decimal."""
     t = trim_blanks(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def is_unreadable(c: str | Column) -> Column:
-    """Non-null text that does not read as a decimal."""
-    return _col(c).isNotNull() & ~is_decimal_text(c)
-
-
 def keyed_uniform(salt: str, key: str | Column) -> Column:
     """A repeatable uniform number in [0, 1) for each key.
 
@@ -65,23 +55,6 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
-def percent(part: str | Column, whole: str | Column, places: int | None = 2) -> Column:
-    """100 * part / whole, rounded half up to ``places`` (unrounded if None)."""
-    value = F.try_divide(_col(part).cast("double") * F.lit(100.0), _col(whole).cast("double"))
-    return value if places is None else F.round(value, places)
-
-
-def confusion_cell(label: str | Column, prediction: str | Column) -> Column:
-    """'TP', 'TN', 'FP' or 'FN' for a 0/1 label and 0/1 prediction."""
-    y, p = _col(label), _col(prediction)
-    return (
-        F.when((y == 1) & (p == 1), F.lit("TP"))
-        .when((y == 0) & (p == 0), F.lit("TN"))
-        .when((y == 0) & (p == 1), F.lit("FP"))
-        .when((y == 1) & (p == 0), F.lit("FN"))
-    )
-
-
 def euclidean_distance(left: Sequence[str | Column], right: Sequence[str | Column]) -> Column:
     """Unscaled Euclidean distance between two equally long lists of scalar
     columns, unrolled so that it compiles to straight-line code.  A null in

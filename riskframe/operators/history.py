@@ -69,11 +69,6 @@ def group_stats(history: DataFrame, columns: Sequence[str], key: str = KEY) -> D
     return history.groupBy(key).agg(*aggs)
 
 
-def merge_counts(left: DataFrame, right: DataFrame, key: str, count_columns: Sequence[str]) -> DataFrame:
-    """Full outer join of count tables on ``key``; an absent count is 0."""
-    return left.join(right, key, "full").fillna(0, subset=list(count_columns))
-
-
 def reconcile_counts(history: DataFrame, key: str = KEY, overdue: str = OVERDUE) -> DataFrame:
     """Per key total, late and on-time counts and whether late + on-time
     equals the total (false exactly when some overdue value is null)."""

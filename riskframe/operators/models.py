@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from riskframe.operators.features import COMPACT_FEATURES, LABEL
 
 SEED = 42
-MODEL_NAMES = ("decision_tree", "random_forest", "linear_svm", "naive_bayes")
 
 
 def decision_tree(max_depth: int = 5, max_bins: int = 32) -> DecisionTreeClassifier:

@@ -46,15 +46,6 @@ def schema_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     return spark.createDataFrame(rows, schema)
 
 
-def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, rows) for every table, empty tables included."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def value_rows(table: str, df: DataFrame) -> DataFrame:
     cells = F.array(*[
         F.struct(F.lit(i + 1).alias("position"), value_text(df, c).alias("value")) for i, c in enumerate(df.columns)
