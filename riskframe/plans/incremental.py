@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from riskframe.operators import features as FT
 from riskframe.operators import profile as P
 from riskframe.operators.history import KEY, restrict_to_keys
-from riskframe.sources.logged import VERSION, LoggedTable
+from riskframe.sources.logged import LoggedTable, newest
 
 FEATURE_COLUMNS = (*FT.COMPACT_FEATURES, FT.LABEL, KEY)
-SNAPSHOT_AFTER = 50  # batches that a reader of the features has to merge at most
 VALUE = ["table_name", "position", "value"]
 
 
@@ -52,16 +51,8 @@ def refresh_feature_table(
     if not table.has_batch(batch_id):
         touched = new_applications.select(KEY).unionByName(new_history.select(KEY)).distinct()
         recomputed = FT.compact_features(restrict_to_keys(applications, touched), restrict_to_keys(history, touched))
-        table.append(recomputed.select(*FEATURE_COLUMNS), batch_id)
-        if len(table.live()) > SNAPSHOT_AFTER:
-            table.append(newest(table.rows()), f"snapshot after {batch_id}", snapshot=True)
-    return newest(table.rows())
-
-
-def newest(rows: DataFrame, key: str = KEY) -> DataFrame:
-    """The row of each key that was written last."""
-    columns = [c for c in rows.columns if c != VERSION]
-    return rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), VERSION).alias("row")).select("row.*")
+        table.replace_rows(recomputed.select(*FEATURE_COLUMNS), batch_id, [KEY])
+    return newest(table.rows(), [KEY])
 
 
 def batch_values(tables: Mapping[str, DataFrame], known: DataFrame | None) -> DataFrame:

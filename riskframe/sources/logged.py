@@ -20,6 +20,7 @@ One job at a time writes to a table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,14 @@ from pyspark.sql import functions as F
 
 VERSION = "version"
 RECORD = "batch_id string, version long, attempt string, snapshot boolean"
+SNAPSHOT_AFTER = 50  # batches that a reader has to merge at most
+
+
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows with equal keys, the one that was written last."""
+    columns = [c for c in rows.columns if c != VERSION]
+    named = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    return rows.groupBy(*named).agg(F.max_by(F.struct(*columns), VERSION).alias("row")).select("row.*")
 
 
 class LoggedTable:
@@ -66,3 +75,11 @@ class LoggedTable:
         rows.write.parquet(f"{self.root}/data/{VERSION}={version}/attempt={attempt}")
         record = self.spark.createDataFrame([(batch_id, version, attempt, snapshot)], RECORD)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/applied")
+
+    def replace_rows(self, rows: DataFrame, batch_id: str, keys: Sequence[str]) -> None:
+        """Append a batch whose rows replace earlier ones with the same keys,
+        and fold the log into a snapshot when it has grown long."""
+        if not self.has_batch(batch_id):
+            self.append(rows, batch_id)
+            if len(self.live()) > SNAPSHOT_AFTER:
+                self.append(newest(self.rows(), keys), f"snapshot after {batch_id}", snapshot=True)

@@ -26,7 +26,7 @@ def update_history_status(
     more files arrive (or after a stop): only the new files are read.
     """
     stream = file_stream(spark, history_path, [KEY, OVERDUE], files_per_batch)
-    run_to_table(stream.groupBy(KEY).agg(*status_aggregates(OVERDUE)), table_path, checkpoint_path)
+    run_to_table(stream.groupBy(KEY).agg(*status_aggregates(OVERDUE)), table_path, checkpoint_path, [KEY])
     return current_rows(spark, table_path, [KEY], STATUS_COUNTS).withColumn(
         "late_loan_ratio", ratio("late_loans", "previous_loans_count")
     )
@@ -58,7 +58,7 @@ def update_missing_counts(
         .groupBy("column_name", "position")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("missing")).alias("missing_values"))
     )
-    run_to_table(counts, table_path, checkpoint_path)
+    run_to_table(counts, table_path, checkpoint_path, ["column_name"])
     return current_rows(spark, table_path, ["column_name"], ["position", "rows", "missing_values"])
 
 

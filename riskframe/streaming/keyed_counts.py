@@ -6,11 +6,10 @@ files each micro-batch took.  After a stop, a restart with the same
 checkpoint folder resumes from the last committed batch, so every input row
 is counted exactly once.
 
-Each micro-batch appends the keys it changed, tagged with the batch id, to a
-Parquet table partitioned by ``batch_id``.  Appending never rewrites earlier
-output; if a batch is replayed after a failure, its rows are recomputed from
-the same committed state and the same files, so any repeated rows are
-identical.  The current counts are, per key, the row of the latest batch.
+Each micro-batch adds the keys it changed to a ``LoggedTable``.  A batch that is
+replayed after a failure comes from the same committed state and the same files,
+so it is skipped if its rows are there.  The current counts are, per key, the row
+of the latest batch; snapshots keep the batches that a reader merges few.
 """
 
 from __future__ import annotations
@@ -18,9 +17,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-BATCH = "batch_id"
+from riskframe.sources.logged import LoggedTable, newest
 
 
 def file_stream(spark: SparkSession, path: str, columns: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
@@ -42,18 +40,17 @@ def file_stream(spark: SparkSession, path: str, columns: Sequence[str], files_pe
     return reader.parquet(path).select(*columns)
 
 
-def run_to_table(aggregate: DataFrame, table_path: str, checkpoint_path: str) -> None:
-    """Run a streaming aggregate over all input available now and append the
-    changed rows of every micro-batch to ``table_path``."""
+def run_to_table(aggregate: DataFrame, table_path: str, checkpoint_path: str, keys: Sequence[str]) -> None:
+    """Run a streaming aggregate over all input available now and add the
+    changed rows of every micro-batch to the table at ``table_path``, which
+    belongs to this checkpoint alone."""
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(
-            table_path
-        )
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        LoggedTable(batch.sparkSession, table_path).replace_rows(batch, f"batch {batch_id}", keys)
 
     query = (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(append_batch)
+        .foreachBatch(add_batch)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -65,6 +62,4 @@ def run_to_table(aggregate: DataFrame, table_path: str, checkpoint_path: str) ->
 
 def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the values written by the latest batch."""
-    log = spark.read.parquet(table_path)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return newest(LoggedTable(spark, table_path).rows(), keys).select(*keys, *values)

@@ -12,9 +12,9 @@ from riskframe.operators import features as FT
 from riskframe.operators import history as H
 from riskframe.operators import profile as P
 from riskframe.operators.sampling import bernoulli_sample
-from riskframe.plans import credit_history, incremental
+from riskframe.plans import credit_history
 from riskframe.plans.incremental import apply_profile_batch, refresh_feature_table
-from riskframe.sources.logged import LoggedTable
+from riskframe.sources import logged
 from riskframe.sources.tables import read_table, read_tables
 from riskframe.streaming.jobs import update_history_status, update_missing_counts
 from tests.oracle import rows_of
@@ -113,15 +113,29 @@ def test_a_small_batch_writes_only_its_own_rows(spark):
     assert before.items() <= files(root).items() and spark.read.parquet(*new).count() == 1
 
 
-def test_snapshots_replace_the_batches_before(spark):
-    table = LoggedTable(spark, _scratch())
+def test_snapshots_replace_the_batches_before(spark, monkeypatch):
+    monkeypatch.setattr(logged, "SNAPSHOT_AFTER", 2)
+    table, scans = logged.LoggedTable(spark, _scratch()), []
     assert table.rows() is None
     for i in range(4):
-        table.append(spark.createDataFrame([(1, i), (10 + i, i)], "SK_ID_CURR int, x int"), f"b{i}")
-        if i == 2:
-            table.append(incremental.newest(table.rows()), "all", snapshot=True)
-    assert len(table.live()) == 2 and table.has_batch("b0")
-    assert sorted(map(tuple, incremental.newest(table.rows()).collect())) == [(1, 3), (10, 0), (11, 1), (12, 2), (13, 3)]
+        rows = spark.createDataFrame([(1, i), (10 + i, i)], "SK_ID_CURR int, x int")
+        for _ in range(2):  # the second time changes nothing
+            table.replace_rows(rows, f"b{i}", ["SK_ID_CURR"])
+        scans.append(len(table.live()))
+    assert scans == [1, 2, 1, 2]
+    got = logged.newest(table.rows(), ["SK_ID_CURR"]).collect()
+    assert sorted(map(tuple, got)) == [(1, 3), (10, 0), (11, 1), (12, 2), (13, 3)]
+
+
+def test_streamed_counts_survive_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(logged, "SNAPSHOT_AFTER", 2)
+    folder = _scratch()
+    credits = spark.createDataFrame([(i % 7, i, i % 3 - 1) for i in range(60)], BUREAU_SCHEMA)
+    credits.repartition(5).write.parquet(f"{folder}/in")
+    got = update_history_status(spark, f"{folder}/in", f"{folder}/table", f"{folder}/ck", files_per_batch=1)
+    want = H.history_status(credits)
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
+    assert len(logged.LoggedTable(spark, f"{folder}/table").live()) <= 2
 
 
 def test_dump_rows_round_trip(spark, odd):
