@@ -1,4 +1,17 @@
-from riskframe.llm.token_counts import WORD_START, SharedPrefixes, count_tokens, document_token_counts, piece_scores
+import math
+from collections import Counter
+
+import pytest
+
+from riskframe.llm.token_counts import (
+    WORD_START,
+    SharedPrefixes,
+    count_tokens,
+    count_words,
+    document_token_counts,
+    fit_scores,
+    vocabulary,
+)
 
 
 def brute(word, scores, unknown):
@@ -12,8 +25,48 @@ def brute(word, scores, unknown):
     return best[len(word)][1]
 
 
-def test_counts(spark):
-    scores = piece_scores()
+def split(text):
+    return [w for w in (text or "").replace("\n", " ").split(" ") if w]
+
+
+def brute_fit(words, pieces, rounds):
+    """Chances of the pieces by trying every division of every word."""
+
+    def divisions(word):
+        if not word:
+            yield []
+        for end in range(1, len(word) + 1):
+            if word[:end] in scores:
+                yield from ([word[:end], *rest] for rest in divisions(word[end:]))
+
+    scores = {p: 1 / len(pieces) for p in pieces}
+    for _ in range(rounds):
+        used = Counter(pieces)
+        for word in words:
+            best = max(divisions(WORD_START + word), key=lambda d: (round(sum(math.log(scores[p]) for p in d), 9), [*map(len, d[::-1])]))
+            used.update(best)
+        scores = {p: n / used.total() for p, n in used.items()}
+    return scores
+
+
+@pytest.mark.parametrize("rounds", [1, 2, 4])
+def test_chances_equal_a_direct_computation(spark, rounds):
+    pieces = [WORD_START, *"abcd", "ab", "bc", "abc", "cd", WORD_START + "a", WORD_START + "ab", "dd"]
+    texts = ["abcd abc bcd", "abcd\nabcd dd  cddd", None, "", "bcbc aabb ab ab ab", "bcbc aabb ab ab ab"]
+    words = count_words(spark.createDataFrame([(t, 1) for t in texts], "text string, n int"))
+    assert {r.word: r.n for r in words.collect()} == Counter(w for t in texts for w in split(t))
+    want = brute_fit([w for t in texts for w in split(t)], pieces, rounds)
+    got = fit_scores(words, pieces, rounds)
+    assert {p: math.exp(x) for p, x in got.items()} == pytest.approx(want)
+    assert fit_scores(words.limit(0), pieces) == pytest.approx(dict.fromkeys(pieces, -math.log(len(pieces))))
+
+
+def learned(spark, folder):
+    return fit_scores(count_words(spark.read.parquet(f"{folder}/documents.parquet")), vocabulary())
+
+
+def test_counts(spark, odd):
+    scores = learned(spark, odd)
     unknown = SharedPrefixes(scores).unknown
     texts = ["interesting interest inter in  international\nunbelievable", None, "", " \n", "🙂 日本", "the the the", "the " * 50_000, "a" * 3000]
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(2, "the the the", "x")]
@@ -26,10 +79,10 @@ def test_counts(spark):
 
 
 def test_tables(spark, odd):
-    scores = piece_scores()
+    scores = learned(spark, odd)
     unknown = SharedPrefixes(scores).unknown
     got = {r.doc_id: r.n_tokens for r in document_token_counts(spark, odd).collect()}
     rows = spark.read.parquet(f"{odd}/documents.parquet").collect()
     assert len(got) == len(rows)
     for r in rows[:40]:
-        assert got[r.doc_id] == sum(brute(WORD_START + w, scores, unknown) for w in (r.text or "").replace("\n", " ").split(" ") if w)
+        assert got[r.doc_id] == sum(brute(WORD_START + w, scores, unknown) for w in split(r.text))
