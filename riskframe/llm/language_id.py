@@ -82,43 +82,60 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(total > 0, (counts + escaped) / np.maximum(total + escape, 1), shorter).astype(np.float32)
 
 
+def _frequent(run: pd.DataFrame, order: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` frequent contexts of ``order`` bytes, in order, and how often
+    each byte follows them."""
+    context, byte = np.divmod(run.gram.to_numpy(np.int64), 256)
+    n = run.n.to_numpy(np.int64)
+    found, where = np.unique(context % 256**order, return_inverse=True)
+    kept = np.sort(np.argsort(-np.bincount(where, n), kind="stable")[:most])
+    place = np.full(len(found), -1)
+    place[kept] = np.arange(len(kept))
+    known = place[where] >= 0
+    table = np.zeros((len(kept), 256), np.float32)
+    np.add.at(table, (place[where][known], byte[known]), n[known])
+    return found[kept], table
+
+
 class ByteModels:
     """Frozen code lengths: for every context and next byte, the bits that
-    each language needs.  Of each context length the ``contexts / languages``
-    most frequent ones are kept; the others use their shorter context."""
+    each language needs.  Each language keeps its ``contexts`` most frequent
+    contexts of each length, however many languages there are; the others use
+    their shorter context."""
 
-    def __init__(self, counts: pd.DataFrame, contexts: int = 8_000):
+    def __init__(self, counts: pd.DataFrame, contexts: int = 4_000):
         self.languages = sorted(counts.language.unique())
-        kinds = len(self.languages)
-        n = counts.n.to_numpy(np.int64)
-        language = np.searchsorted(self.languages, counts.language) if kinds else np.zeros(0, np.int64)
-        context, byte = np.divmod(counts.gram.to_numpy(np.int64), 256)
+        runs = [counts[counts.language == name] for name in self.languages]
         # Row 0 stands for no knowledge at all: equal chances.
-        chances = np.full((1, 256, kinds), 1 / 256, np.float32)
-        # For every byte string of the current length, the row of its longest known ending.
-        self.state = np.zeros(1, np.uint16)
+        chances = [np.full((1, 256), 1 / 256, np.float32) for _ in runs]
+        # For every byte string of the current length, the number of its longest ending
+        # that any language keeps, and for that ending the row of each language.
+        self.state = np.zeros(1, np.uint32)
+        rows = np.zeros((len(runs), 1), np.int32)
         for order in range(ORDER + 1):
-            found, where = np.unique(context % 256**order, return_inverse=True)
-            if len(found) > (most := max(256, contexts // max(kinds, 1))):
-                top = np.sort(np.argsort(-np.bincount(where, n), kind="stable")[:most])
-                place = np.full(len(found), -1)
-                place[top] = np.arange(most)
-                found, where = found[top], place[where]
-            table = np.zeros((len(found), 256, kinds), np.float32)
-            known = where >= 0
-            np.add.at(table, (where[known], byte[known], language[known]), n[known])
-            parents = self.state[found % 256 ** max(order - 1, 0)]
+            tables = [_frequent(run, order, contexts) for run in runs]
+            found = np.unique(np.concatenate([np.zeros(0, np.int64), *(kept for kept, _ in tables)]))
+            new = rows[:, self.state[found % 256 ** max(order - 1, 0)]]
+            for k, (kept, table) in enumerate(tables):
+                at = np.searchsorted(found, kept)
+                blended = _blend(table, chances[k][new[k, at]])
+                new[k, at] = len(chances[k]) + np.arange(len(kept))
+                chances[k] = np.concatenate([chances[k], blended])
             if order:
                 self.state = np.tile(self.state, 256)
-            self.state[found] = len(chances) + np.arange(len(found))
-            chances = np.concatenate([chances, _blend(table, chances[parents])])
-        self.bits = -np.log2(chances).reshape(len(chances) * 256, kinds)
+            self.state[found] = rows.shape[1] + np.arange(len(found))
+            rows = np.concatenate([rows, new], axis=1)
+        self.rows = rows
+        self.bits = [-np.log2(x).ravel() for x in chances]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits of each text (none empty) in each language."""
         context, byte, starts = _grams(texts)
-        rows = (self.state[context].astype(np.int32) << 8) | byte
-        return np.add.reduceat(self.bits[rows], starts, axis=0, dtype=np.float64)
+        ending = self.state[context]
+        lengths = [
+            np.add.reduceat(bits[(rows[ending] << 8) | byte], starts, dtype=np.float64) for rows, bits in zip(self.rows, self.bits)
+        ]
+        return np.stack(lengths, axis=1)
 
 
 def train(

@@ -1,9 +1,12 @@
 import math
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm.language_id import document_languages, held_out, identify_languages, train
+from riskframe.llm.language_id import ByteModels, document_languages, held_out, identify_languages, train
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -51,3 +54,17 @@ def test_code_lengths_and_odd_texts(spark):
     empty = train(docs.limit(0).withColumn("lang", F.lit("en")))
     assert {r.language.lang_pred for r in identify_languages(docs, empty).collect()} == {"und"}
     assert docs.where(held_out()).count() < 5
+
+
+def test_more_languages_leave_a_model_as_it_is():
+    rng = np.random.default_rng(3)
+    # Made-up languages: each has its own letters in every run of four bytes.
+    letters = [rng.integers(97, 123, 6) for _ in range(40)]
+    grams = [np.unique(rng.choice(own, (600, 4)) @ 256 ** np.arange(4)) for own in letters]
+    counts = pd.concat([pd.DataFrame({"language": f"l{i:02}", "gram": g, "n": rng.integers(1, 9, len(g))}) for i, g in enumerate(grams)])
+    texts = pa.array(["".join(map(chr, rng.choice(own, 50))) for own in letters])
+    together = ByteModels(counts, contexts=100).code_lengths(texts)
+    assert (together.argmin(1) == np.arange(40)).mean() > 0.9
+    for i in (0, 17, 39):
+        alone = ByteModels(counts[counts.language == f"l{i:02}"], contexts=100).code_lengths(texts)
+        assert np.allclose(alone[:, 0], together[:, i])
