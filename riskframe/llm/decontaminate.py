@@ -13,8 +13,6 @@ only runs of item words that are long enough for the shortest window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import WORD_BYTES, annotate, filled_text, split_words, translated
+from riskframe.llm.common import WORD_BYTES, annotate, filled_text, saved, split_words, translated
 from riskframe.sources.tables import read_table
 
 WINDOW = 13  # words
@@ -192,16 +190,6 @@ def merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pd.DataFrame]:
-    """The items in blocks of about ``block_bytes`` of text, so that what is
-    sent to every task stays bounded however many items there are."""
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-
-
 def find_benchmark_words(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -218,11 +206,17 @@ def find_benchmark_words(
     Words are runs of ASCII letters and digits and of any other non-ASCII
     characters, compared without the case of A-Z.  A null text has no words;
     items without words are never found; a null item id reads "None".
+
+    The items are taken in blocks of about ``block_bytes`` of text, one after
+    the other, so that what the driver and every task hold stays bounded
+    however many there are.  Between blocks the documents are saved.
     """
     fields = "n_words long, spans array<array<int>>, n_hit long, items array<string>"
-    blocks = list(item_blocks(benchmark, block_bytes))
-    for number, items in enumerate(blocks):
-        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(items, window))
+    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    for number in range(blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toPandas()
+        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(block, window))
 
         def compute(batch: pa.RecordBatch, phrases=phrases, earlier=number > 0) -> list[pa.Array]:
             counts, spans, found = phrases.value.matches(filled_text(batch.column(text)))
@@ -238,9 +232,11 @@ def find_benchmark_words(
                 pa.array([sorted(x) for x in found], pa.list_(pa.string())),
             ]
 
-        last = number == len(blocks) - 1
-        docs = annotate(docs, into, fields, compute, text, keep if last else None)
-    return docs
+        if number == blocks - 1:
+            return annotate(docs, into, fields, compute, text, keep)
+        needed = None if keep is None else [*keep, text]
+        docs = saved(annotate(docs, into, fields, compute, text, needed), "benchmark-words")
+        phrases.destroy()
 
 
 def contaminated(overlap: str = "overlap"):
