@@ -28,6 +28,7 @@ from riskframe.sources.tables import read_table
 
 MAGIC = b"ANSB"
 BLOCK_TOKENS = 2 << 20  # a longer document is a block of its own
+FILE_TOKENS = 32 << 20  # about; a task reads a file as a whole
 END = 1
 
 
@@ -74,16 +75,26 @@ def read_table_of(spark: SparkSession, path: str) -> ans.FrequencyTable:
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer: Tokenizer, end: int = END, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    path: str,
+    tokenizer: Tokenizer,
+    end: int = END,
+    key: str = "doc_id",
+    text: str = "text",
+    file_tokens: int = FILE_TOKENS,
 ) -> None:
     """Write every text's ids, each followed by ``end``, in ascending order
     of ``key`` (a whole number; rows that repeat one stay side by side).
 
     A null text counts as empty and has only the end id.  An empty table
-    gives a folder without tokens; other columns are ignored."""
+    gives a folder without tokens; other columns are ignored.  There are enough
+    files for each to hold about ``file_tokens`` at most, but rows that repeat
+    a key share one."""
     spark = docs.sparkSession
     tokens = saved(tokenized(docs, tokenizer, end, key, text), "tokens")
     count_symbols(tokens).write.parquet(f"{path}/frequencies")
+    total = spark.read.parquet(f"{path}/frequencies").agg(F.sum("n")).first()[0] or 0
+    files = max(default_partitions(spark), total // file_tokens + 1)
     table = spark.sparkContext.broadcast(read_table_of(spark, path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +118,7 @@ def write_tokens(
         if ids:
             yield block()
 
-    ordered = tokens.repartitionByRange(default_partitions(spark), "id").sortWithinPartitions("id")
+    ordered = tokens.repartitionByRange(files, "id").sortWithinPartitions("id")
     ordered.mapInArrow(run, "block binary").select(F.col("block").cast("string")).write.text(f"{path}/blocks")
 
 

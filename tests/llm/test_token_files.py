@@ -5,7 +5,7 @@ import pytest
 
 from riskframe.llm import ans
 from riskframe.llm.bpe import load_tokenizer
-from riskframe.llm.token_files import document_token_files, read_tokens, write_tokens
+from riskframe.llm.token_files import document_token_files, read_tokens, split_blocks, write_tokens
 
 
 @pytest.mark.parametrize("n", [0, 1, 63, 5000, 1_500_000])
@@ -38,6 +38,16 @@ def test_files(spark, tmp_path):
     assert read_tokens(spark, f"{tmp_path}/b").collect() == []
 
 
+def test_files_stay_small(spark, tmp_path):
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat('one two ', 50) AS text")
+    write_tokens(docs, f"{tmp_path}/a", load_tokenizer(), file_tokens=2_000)
+    files = spark.read.format("binaryFile").load(f"{tmp_path}/a/blocks").collect()
+    tokens = [sum(int(counts.sum()) for _, counts, _ in split_blocks(f.content)) for f in files]
+    assert sum(tokens) == 600 * 101 and max(tokens) < 2 * 2_000
+    got = read_tokens(spark, f"{tmp_path}/a").orderBy("doc_id").collect()
+    assert [r.start for r in got] == [101 * i for i in range(600)]
+
+
 def test_tables(spark, odd):
     tokenizer, start = load_tokenizer(), 0
     got = {r.doc_id: tuple(r)[1:] for r in document_token_files(spark, odd).collect()}
