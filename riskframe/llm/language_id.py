@@ -125,6 +125,7 @@ class ByteModels:
                 self.state = np.tile(self.state, 256)
             self.state[found] = rows.shape[1] + np.arange(len(found))
             rows = np.concatenate([rows, new], axis=1)
+        self.state = self.state.astype(np.min_scalar_type(rows.shape[1]))
         self.rows = rows
         self.bits = [-np.log2(x).ravel() for x in chances]
 
