@@ -27,6 +27,7 @@ from riskframe.sources.tables import read_table
 
 WORD_START = "▁"  # marks the first piece of a word
 PIECES_FILE = "piece_bpe_32k.model"
+SHORT = (2, 1)  # sizes of pieces that are looked up whatever they end with
 ROUNDS = 3  # of dividing all words and counting the pieces
 
 
@@ -43,21 +44,30 @@ class SharedPrefixes:
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # Sizes of the pieces that can end with three given characters, longest first.
+        sizes: dict[str, set[int]] = {}
+        for piece in scores:
+            if len(piece) > 2:
+                sizes.setdefault(piece[-3:], set(SHORT)).add(len(piece))
+        self.sizes = {tail: sorted(x, reverse=True) for tail, x in sizes.items()}
         self.unknown = min(scores.values(), default=0.0) - 10  # for each byte of a character that no piece covers
         self.word, self.best, self.count, self.start = "", [0.0], [0], [0]
 
     def __call__(self, word: str) -> int:
         shared = len(os.path.commonprefix([word, self.word]))
-        scores, best, count, begin = self.scores, self.best, self.count, self.start
+        scores, sizes, best, count, begin = self.scores, self.sizes, self.best, self.count, self.start
         del best[shared + 1 :], count[shared + 1 :], begin[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
-            size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-            top, pieces, first = best[end - 1] + size * self.unknown, count[end - 1] + size, end - 1
-            for start in range(max(0, end - self.longest), end):
-                score = scores.get(word[start:end])
-                if score is not None and best[start] + score > top:
-                    top, pieces, first = best[start] + score, count[start] + 1, start
+            if word[end - 1] in scores:  # always better than its bytes
+                top, pieces, first = -math.inf, 0, 0
+            else:
+                size = len(word[end - 1].encode("utf-8", "surrogatepass"))
+                top, pieces, first = best[end - 1] + size * self.unknown, count[end - 1] + size, end - 1
+            for length in sizes.get(word[end - 3 : end], SHORT) if end > 2 else SHORT:
+                if length <= end and (piece := word[end - length : end]) in scores:
+                    score = best[end - length] + scores[piece]
+                    if score > top:
+                        top, pieces, first = score, count[end - length] + 1, end - length
             best.append(top)
             count.append(pieces)
             begin.append(first)
@@ -145,5 +155,5 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], key: str = "doc_id",
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document, with chances learned from all documents."""
     docs = read_table(spark, data_dir, "documents")
-    words = saved(count_words(docs).sortWithinPartitions("word"), "word-counts")
+    words = saved(count_words(docs).orderBy("word"), "word-counts")  # neighbours share their prefixes
     return count_tokens(docs, fit_scores(words, vocabulary(tokenizer_dir)))
