@@ -7,8 +7,8 @@ joins every id to its piece of the vocabulary.
 
 from __future__ import annotations
 
-import json
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from riskframe.llm.common import release_memory
 from riskframe.llm.word_table import per_distinct_word, ranges
@@ -38,28 +39,28 @@ def load_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> Tok
 class WordEncoder:
     """Encodes many words at once; none holds a space."""
 
-    # Words of Latin letters with at most one full stop or comma behind.  Any
-    # tokenizer of this kind encodes letters and mark apart, the letters
-    # without their case, so that only the letters need encoding.
-    PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?\z"
+    # Words of Latin letters with any ASCII marks behind.  Any tokenizer of
+    # this kind encodes letters and marks apart, the letters without their
+    # case, so that each is encoded once for all words that hold it.
+    PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]*\z"
+    LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
     AT_ONCE = 200  # words
 
     def __init__(self, settings: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(settings)
-        light = json.loads(settings)
-        suffix = light["model"].get("end_of_word_suffix")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         pieces = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.last = np.array([bool(suffix) and x.endswith(suffix) for x in pieces])
-        # Lower-case letters need no normalising and no search for units.
-        light |= {"normalizer": None, "added_tokens": []}
-        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        light["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}
-        self.light = Tokenizer.from_str(json.dumps(light))
+        # Lower-case letters need no normalising and no search for units.  Both
+        # tokenizers share one model in memory.
+        self.light = Tokenizer(self.tokenizer.model)
+        byte_level = ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=False)
+        self.light.pre_tokenizer = Sequence([WhitespaceSplit(), byte_level])
         # A tokenizer of another kind gives other ids here and gets whole words only.
-        units = [self._letters(["straße"]), self._whole([","]), self._letters(["été"]), self._whole(["."])]
-        self.splits = np.array_equal(np.concatenate([ids for _, ids in units]), self._whole(["Straße, Été."])[1])
+        units = [self._letters(["straße"]), self._whole([","]), self._letters(["été"]), self._whole(["?!"])]
+        self.splits = np.array_equal(np.concatenate([ids for _, ids in units]), self._whole(["Straße, Été?!"])[1])
 
     def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts = [" ".join(words[k : k + self.AT_ONCE]) for k in range(0, len(words), self.AT_ONCE)]
@@ -75,16 +76,18 @@ class WordEncoder:
         """(number of ids of each word, all ids)."""
         plain = pc.match_substring_regex(words, self.PLAIN).to_numpy(zero_copy_only=False) & self.splits
         chosen = words.filter(pa.array(plain))
-        letters = pc.utf8_lower(pc.utf8_rtrim(chosen, characters=".,")).dictionary_encode()
-        mark = pc.index_in(pc.utf8_slice_codeunits(chosen, -1), value_set=pa.array([".", ","]))
-        parts = [self._letters(letters.dictionary.to_pylist()), self._whole([".", ",", ""]), self._whole(words.filter(pa.array(~plain)).to_pylist())]
+        letters = pc.utf8_lower(pc.utf8_rtrim(chosen, characters=string.punctuation)).dictionary_encode()
+        marks = pc.utf8_ltrim(chosen, characters=self.LETTERS).dictionary_encode()
+        others = ["", *words.filter(pa.array(~plain)).to_pylist()]
+        parts = [self._letters(letters.dictionary.to_pylist()), self._whole(marks.dictionary.to_pylist()), self._whole(others)]
         sizes, flat = (np.concatenate(x) for x in zip(*parts))
-        # Every word is made of two parts: letters and mark, or itself and nothing.
+        # Every word is made of two parts: letters and marks, or nothing and itself.
         kinds, part = len(letters.dictionary), np.empty((len(words), 2), np.int64)
+        nothing = kinds + len(marks.dictionary)
         part[plain, 0] = letters.indices.to_numpy()
-        part[plain, 1] = kinds + pc.fill_null(mark, 2).to_numpy()
-        part[~plain, 0] = kinds + 3 + np.arange(len(words) - len(chosen))
-        part[~plain, 1] = kinds + 2
+        part[plain, 1] = kinds + marks.indices.to_numpy()
+        part[~plain, 0] = nothing
+        part[~plain, 1] = nothing + 1 + np.arange(len(words) - len(chosen))
         starts = np.cumsum(sizes) - sizes
         return sizes[part].sum(1), flat[ranges(starts[part.ravel()], sizes[part.ravel()])]
 

@@ -55,13 +55,20 @@ def count_symbols(tokens: DataFrame) -> DataFrame:
     """(symbol, n) over all packed tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
+        counts, waiting, size = np.zeros(0, np.int64), [], 0
+
+        def add() -> np.ndarray:
+            more = np.bincount(np.concatenate([np.zeros(0, "<u4"), *waiting]), minlength=len(counts))
+            more[: len(counts)] += counts
+            return more
+
         for batch in batches:
-            for x in batch.column("tokens").to_pylist():
-                more = np.bincount(unpacked(x))
-                if len(more) > len(counts):
-                    counts, more = more, counts
-                counts[: len(more)] += more
+            for x in batch.column("tokens"):
+                waiting.append(unpacked(x.as_py()))
+                size += len(waiting[-1])
+                if size >= BLOCK_TOKENS:
+                    counts, waiting, size = add(), [], 0
+        counts = add()
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["symbol", "n"])
 

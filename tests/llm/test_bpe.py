@@ -1,6 +1,8 @@
 from hashlib import sha256
 
-from riskframe.llm.bpe import decode, encode, load_tokenizer, tokenized_documents
+import pyarrow as pa
+
+from riskframe.llm.bpe import WordEncoder, decode, encode, load_tokenizer, tokenized_documents
 
 TEXTS = [
     "Hello, World!  It's\nfine\t<|endoftext|> x<|startoftext|>y", "", None, " \n ", "ß İstanbul क़ é ﬁ 12345 don't",
@@ -39,3 +41,15 @@ def test_tables(spark, odd):
         ids = tokenizer.encode(r.text or "", add_special_tokens=False).ids
         text = tokenizer.decode(ids, skip_special_tokens=False)
         assert tuple(got[r.doc_id])[1:] == (len(ids), digest(" ".join(map(str, ids))), digest(text))
+
+
+def test_words_with_marks():
+    tokenizer = load_tokenizer()
+    encoder = WordEncoder(tokenizer.to_str())
+    letters = ["", "dog", "ÉTÉ", "don't", "x×y", "ªº", "startoftext", "a1", "é̸", "<|endoftext|"]
+    marks = ["", ".", "***", "'s", "'", "?!\"", "|>", "<|endoftext|>", "…", "≠"]
+    words = [a + b for a in letters for b in marks]
+    sizes, ids = encoder(pa.array(words))
+    want = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert sizes.tolist() == [len(x) for x in want]
+    assert ids.tolist() == [i for x in want for i in x]
