@@ -1,11 +1,13 @@
 """Column profiles: missing values, distinct values and table shapes.
 
-Exact distinct counts turn every table into narrow ``(table, position,
-value)`` rows (values as text, null kept), aggregate once on the full key -
-partial aggregation collapses repeated values on each task - and once more
-per column.  One shuffle serves all columns of all tables; the null value
-group is counted like any other value, which is exactly "distinct values
-plus one when a null is present".
+Exact distinct counts first count the values of each column within blocks of
+rows, so that repeated values shrink at once, and turn them into narrow
+``(table, position, value, n)`` rows (values as text, null kept).  These are
+dealt by value over as many tasks as the tables need and added up there, then
+once more per column.  A task holds one block or its share of the values,
+however large the tables are.  One shuffle serves all columns of all tables;
+the null value group is counted like any other value, which is exactly
+"distinct values plus one when a null is present".
 
 Missing-only profiles need no shuffle of rows at all: one aggregate per
 table with a null count per column.
@@ -16,13 +18,19 @@ the schema), so an empty table still reports all its columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.runtime import default_partitions
 
+VALUE = ("table_name", "position", "value")
+BLOCK_BYTES = 32 << 20  # rows whose values are counted together
+CELLS_PER_TASK = 4_000_000  # cells whose values one task adds up, all different at worst
 PROFILE_COLUMNS = ("ordinal", "table_name", "column_name", "position", "unique_count", "missing_values", "percentage")
 
 
@@ -53,16 +61,63 @@ def value_rows(table: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.inline(cells))
 
 
+def value_counts(table: str, df: DataFrame) -> DataFrame:
+    """(table_name, position, value, n): how often each value of each column
+    occurs, null included.  A value comes once for each block of rows that has
+    it, so the counts of equal values are still to be added up."""
+    whole = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+    def plain(name: str) -> Column:
+        kind = df.schema[name].dataType
+        if isinstance(kind, whole):
+            return F.col(f"`{name}`").cast("long")
+        return F.col(f"`{name}`") if isinstance(kind, T.DoubleType) else value_text(df, name)
+
+    kinds = {"whole": pa.int64(), "number": pa.float64(), "text": pa.string()}
+    block_bytes = BLOCK_BYTES
+
+    def counted(block: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, column in enumerate(pa.Table.from_batches(block).columns):
+            found = column.value_counts()
+            values = {k: found.field(0) if found.field(0).type == t else pa.nulls(len(found), t) for k, t in kinds.items()}
+            position = pa.repeat(pa.scalar(i + 1, pa.int32()), len(found))
+            yield pa.RecordBatch.from_pydict({"position": position, **values, "n": found.field(1)})
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
+        for batch in batches:
+            block.append(batch)
+            size += batch.nbytes
+            if size >= block_bytes:
+                yield from counted(block)
+                block, size = [], 0
+        if block:
+            yield from counted(block)
+
+    cells = df.select(*[plain(c).alias(f"c{i}") for i, c in enumerate(df.columns)])
+    found = cells.mapInArrow(count, "position int, whole long, number double, text string, n long")
+    value = F.coalesce("text", F.col("whole").cast("string"), value_text(found, "number"))
+    return found.select(F.lit(table).alias("table_name"), "position", value.alias("value"), "n")
+
+
+def cell_count(tables: Mapping[str, DataFrame]) -> int:
+    """Rows times columns, over all tables."""
+    cells = [df.agg((F.count(F.lit(1)) * len(df.columns)).alias("cells")) for df in tables.values()]
+    return reduce(DataFrame.unionByName, cells).agg(F.sum("cells")).head()[0]
+
+
+def dealt_by_value(values: DataFrame, cells: int) -> DataFrame:
+    """Rows with equal ``VALUE`` in one task, and more tasks for more cells."""
+    return values.repartition(max(default_partitions(values.sparkSession), -(-cells // CELLS_PER_TASK)), *VALUE)
+
+
 def column_counts(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """(table_name, position, unique_count, missing_values, rows) for each
     column that has rows; ``rows`` is the table's row count, taken from the
     same pass.  ``unique_count`` is null when ``distinct`` is off."""
     if distinct:
-        values = None
-        for t, df in tables.items():
-            v = value_rows(t, df)
-            values = v if values is None else values.unionByName(v)
-        per_value = values.groupBy("table_name", "position", "value").agg(F.count(F.lit(1)).alias("_n"))
+        values = reduce(DataFrame.unionByName, [value_counts(t, df) for t, df in tables.items()])
+        per_value = dealt_by_value(values, cell_count(tables)).groupBy(*VALUE).agg(F.sum("n").alias("_n"))
         return per_value.groupBy("table_name", "position").agg(
             F.count(F.lit(1)).alias("unique_count"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("missing_values"),
@@ -99,11 +154,10 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame], distinc
     counts = column_counts(tables, distinct)
     # Every column of a table carries the same row count; a table without
     # rows has no counts at all and gets 0.
-    rows = counts.groupBy("table_name").agg(F.max("rows").alias("rows"))
+    rows = F.max("rows").over(Window.partitionBy("table_name"))
     joined = (
-        columns.join(rows, "table_name", "left")
-        .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)))
-        .join(counts.drop("rows"), ["table_name", "position"], "left")
+        columns.join(counts, ["table_name", "position"], "left")
+        .withColumn("rows", F.coalesce(rows, F.lit(0)))
         .select(
             "table_name",
             "column_name",

@@ -52,6 +52,17 @@ def test_profile_edge_cases(spark):
     assert sorted(r.ordinal for r in prof.values()) == [1, 2, 3, 4]
 
 
+def test_more_cells_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "CELLS_PER_TASK", 100)
+    monkeypatch.setattr(P, "BLOCK_BYTES", 1)
+    rows = spark.range(1000).selectExpr("id", "if(id % 3 = 0, null, id % 3 / 2) as x")
+    values = P.value_counts("t", rows)
+    assert P.dealt_by_value(values, P.cell_count({"t": rows})).rdd.getNumPartitions() == 20
+    assert values.where("position = 2").count() <= 3 * rows.rdd.getNumPartitions()
+    got = {r.position: (r.unique_count, r.missing_values, r.rows) for r in P.column_counts({"t": rows}).collect()}
+    assert got == {1: (1000, 0, 1000), 2: (3, 334, 1000)}
+
+
 def test_one_null_in_32_rows_rounds_half_up(spark):
     df = spark.createDataFrame([(None,)] + [("v",)] * 31, "a string")
     row = P.profile_tables(spark, {"t": df}).collect()[0]
