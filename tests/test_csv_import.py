@@ -1,5 +1,6 @@
 from pyspark.sql import types as T
 
+from riskframe.operators import profile
 from riskframe.plans.csv_import import import_csv_tables
 from riskframe.sources.csv_tables import scan_csv_table, write_csv_table
 from riskframe.sources.tables import read_table
@@ -32,6 +33,16 @@ def test_unreadable_cells_are_set_aside(spark, tmp_path):
     assert kept == {2: {"amount": "n/a", "share": "half", "flag": "7.5"}, None: {"id": "9223372036854775808"}}
 
 
+def test_a_wide_import_is_counted_in_shares(spark, tmp_path, monkeypatch):
+    """Values that come in several blocks and tasks count once."""
+    monkeypatch.setattr(profile, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(profile, "CELLS_PER_TASK", 500)
+    rows = spark.range(2000).selectExpr("id", "if(id % 4 = 0, null, concat('n', id % 4)) as note")
+    write_csv_table(rows.repartition(3), str(tmp_path / "t.csv"))
+    report = import_csv_tables(spark, str(tmp_path), {"t": rows.schema}, {}, str(tmp_path / "out")).collect()
+    assert {r.column_name: tuple(r)[2:] for r in report} == {"id": (1, 2000, 0, 0, 2000), "note": (2, 2000, 500, 0, 3)}
+
+
 def test_another_header_stops_the_job(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id,amount,note,share,flag\n1,2,3,4,5\n")
     try:
