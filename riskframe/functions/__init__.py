@@ -55,20 +55,6 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
-def euclidean_distance(left: Sequence[str | Column], right: Sequence[str | Column]) -> Column:
-    """Unscaled Euclidean distance between two equally long lists of scalar
-    columns, unrolled so that it compiles to straight-line code.  A null in
-    either side makes the distance null."""
-    if len(left) != len(right) or not left:
-        raise ValueError("distance needs two non-empty lists of equal length")
-    total = None
-    for a, b in zip(left, right):
-        d = _col(a).cast("double") - _col(b).cast("double")
-        term = d * d
-        total = term if total is None else total + term
-    return F.sqrt(total)
-
-
 def any_null(columns: Sequence[str | Column]) -> Column:
     """True when any of the columns is null."""
     out = None

@@ -23,16 +23,18 @@ one candidate in 250 with the default leaf size.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions import any_null, euclidean_distance
+from riskframe.functions import any_null
+from riskframe.runtime import cut_lineage, default_partitions
 
 K = 5
 SAMPLE_ROWS = 20_000
@@ -41,6 +43,9 @@ SAMPLES_PER_LEAF = 8
 DUPLICATE_SALTS = 32
 # Queries that walk the tree together.
 WALK_ROWS = 1_000
+# Queries of one leaf that a task answers, and pairs that it compares at once.
+PART_ROWS = 5_000
+PAIRS_AT_ONCE = 1_000_000
 
 # The tree walks below run inside Python tasks; shipping this module's
 # functions with the task means executors need not have the package
@@ -201,20 +206,73 @@ def distinct_vectors(candidates: DataFrame, columns: Sequence[str], k: int = K)
     return pre.withColumn("_r", F.row_number().over(second)).where(F.col("_r") <= k).drop("_r")
 
 
-def _pairs(queries: DataFrame, candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    q = queries.select("query_id", "_leaf", *[F.col(c).alias(f"_q_{c}") for c in columns])
-    joined = q.join(candidates, "_leaf")
-    return joined.select(
-        "query_id",
-        "neighbor_id",
-        "neighbor_label",
-        euclidean_distance([f"_q_{c}" for c in columns], list(columns)).alias("distance"),
+def closest(x: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of ``x``, row of ``points``, distance) of the ``k`` closest points
+    of each row, closest first; ties go to earlier points."""
+    total = np.zeros((len(x), len(points)))
+    for i in range(x.shape[1]):
+        gap = x[:, i, None] - points[None, :, i]
+        total += gap * gap
+    distance = np.sqrt(total)
+    bound = np.partition(distance, min(k, len(points)) - 1, axis=1)[:, min(k, len(points)) - 1, None]
+    row, point = np.nonzero(~(distance > bound))
+    found = distance[row, point]
+    order = np.lexsort((found, row))
+    order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+    return row[order], point[order], found[order]
+
+
+def nearest_in_leaves(queries: DataFrame, candidates: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+    """(query_id, neighbor_id, neighbor_label, distance): for each query and
+    each leaf it is sent to, the ``k`` nearest candidates there.
+
+    The queries of a leaf are dealt in parts, each with its own copy of the
+    leaf's candidates.  A task holds the candidates of one leaf and compares
+    them with a few queries at a time, so pairs are never stored."""
+    cols, pairs_at_once = list(columns), PAIRS_AT_ONCE
+    parts = queries.groupBy("_leaf").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("_parts"))
+    tasks = max(default_partitions(queries.sparkSession), parts.agg(F.sum("_parts")).head()[0] or 0)
+    numbers = [F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)]
+    asked = queries.join(parts, "_leaf").select(
+        "_leaf", F.pmod(F.xxhash64("query_id"), "_parts").cast("int").alias("_part"), F.lit(True).alias("_asks"), "query_id", *numbers
     )
-
-
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    copies = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
+    held = candidates.join(parts, "_leaf").select("_leaf", copies, F.lit(False).alias("_asks"), "neighbor_id", "neighbor_label", *numbers)
+    rows = asked.unionByName(held, allowMissingColumns=True).repartition(tasks, "_leaf", "_part")
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = points = others = None
+        for batch in batches:
+            keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("_leaf", "_part", "_asks")])
+            x = np.column_stack([batch.column(f"_x{i}").to_numpy(zero_copy_only=False) for i in range(len(cols))])
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(keys)]):
+                if start == end:
+                    continue
+                if group != tuple(keys[start, :2]):
+                    group, points, others = tuple(keys[start, :2]), x[:0], batch.slice(0, 0)
+                if not keys[start, 2]:  # a leaf's candidates come before its queries
+                    points = np.concatenate([points, x[start:end]])
+                    others = pa.concat_batches([others, batch.slice(start, end - start)])
+                    continue
+                step = max(1, pairs_at_once // max(1, len(points)))
+                for at in range(start, end if len(points) else start, step):
+                    row, point, distance = closest(x[at : min(at + step, end)], points, k)
+                    yield pa.RecordBatch.from_pydict({
+                        "query_id": batch.column("query_id").take(pa.array(row + at)),
+                        "neighbor_id": others.column("neighbor_id").take(pa.array(point)),
+                        "neighbor_label": others.column("neighbor_label").take(pa.array(point)),
+                        "distance": pa.array(distance),
+                    })
+
+    kinds = [T.StructField(c, rows.schema[c].dataType) for c in ("query_id", "neighbor_id", "neighbor_label")]
+    schema = T.StructType([*kinds, T.StructField("distance", T.DoubleType())])
+    return rows.sortWithinPartitions("_leaf", "_part", "_asks", "neighbor_id").mapInArrow(search, schema)
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
-    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def nearest_neighbours(
@@ -237,8 +295,6 @@ def nearest_neighbours(
     cols = list(columns)
     spark = queries.sparkSession
     cands = distinct_vectors(candidates.where(~any_null(cols)).select("neighbor_id", "neighbor_label", *cols), cols, k)
-    from riskframe.runtime import cut_lineage
-
     cands = cut_lineage(cands)
     n = cands.count()
     if n == 0:
@@ -262,7 +318,7 @@ def nearest_neighbours(
     if more:
         other = spark.createDataFrame(more, "_leaf long, _other long")
         start = qs.unionByName(qs.join(other, "_leaf").drop("_leaf").withColumnRenamed("_other", "_leaf"))
-    first = _nearest(_pairs(start, cands, cols), k)
+    first = _nearest(nearest_in_leaves(start, cands, cols, k), k)
     if not exact:
         return first.select("query_id", "rank", "neighbor_id", "distance", "neighbor_label")
 
@@ -270,8 +326,8 @@ def nearest_neighbours(
         F.when(F.count(F.lit(1)) >= k, F.max("distance")).otherwise(F.lit(float("inf"))).alias("_bound")
     )
     bounded = qs.join(bound, "query_id", "left").fillna(float("inf"), subset=["_bound"])
-    visited = visits(bounded, tree, cols).join(qs.drop("_leaf"), "query_id")
-    final = _nearest(_pairs(visited, cands, cols), k)
+    visited = cut_lineage(visits(bounded, tree, cols).join(qs.drop("_leaf"), "query_id"))
+    final = _nearest(nearest_in_leaves(visited, cands, cols, k), k)
     return final.select("query_id", "rank", "neighbor_id", "distance", "neighbor_label")
 
 

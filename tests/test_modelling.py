@@ -47,6 +47,21 @@ def test_exact_neighbours_match_brute_force(spark):
     assert got == _brute(queries, [c[:4] for c in cands])
 
 
+def test_queries_of_one_leaf_are_shared_and_leave_few_pairs(spark, monkeypatch):
+    """Points on a grid, so that many distances are equal."""
+    monkeypatch.setattr(NN, "PART_ROWS", 20)
+    monkeypatch.setattr(NN, "PAIRS_AT_ONCE", 500)
+    points = [(i, i % 2, float(i % 12), float(i // 12)) for i in range(144)]
+    candidates = spark.createDataFrame(points, "neighbor_id long, neighbor_label int, a double, b double").withColumn("_leaf", F.lit(0).cast("long"))
+    queries = candidates.select(F.col("neighbor_id").alias("query_id"), "a", "b", "_leaf")
+    found = NN.nearest_in_leaves(queries, candidates, ["a", "b"], 3).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 3 * len(points) and found.task.nunique() > 1
+    for i, _, a, b in points:
+        want = sorted((np.sqrt((a - x) ** 2 + (b - y) ** 2), j, label) for j, label, x, y in points)[:3]
+        own = found[found.query_id == i]
+        assert sorted(zip(own.distance, own.neighbor_id, own.neighbor_label)) == want
+
+
 def test_approximate_neighbours_are_never_closer_than_exact(spark):
     rng = np.random.default_rng(5)
     cands = [(i, *map(float, rng.normal(size=3)), int(i % 2)) for i in range(300)]
