@@ -1,11 +1,11 @@
 """Column profiles: missing values, distinct values and table shapes.
 
 Exact distinct counts first count the values of each column within blocks of
-rows, so that repeated values shrink at once, and turn them into narrow
-``(table, position, value, n)`` rows (values as text, null kept).  These are
-dealt by value over as many tasks as the tables need and added up there, then
-once more per column.  A task holds one block or its share of the values,
-however large the tables are.  One shuffle serves all columns of all tables;
+rows, so that repeated values shrink at once, and pack them by a hash of the
+value, many to a row (null kept).  The packs are dealt over as many tasks as the
+tables need, where equal values meet and are added up, then once more per
+column.  A task holds one block or its share of the values, however large the
+tables are.  One shuffle serves all columns of all tables;
 the null value group is counted like any other value, which is exactly
 "distinct values plus one when a null is present".
 
@@ -21,6 +21,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +30,9 @@ from pyspark.sql import types as T
 
 from riskframe.runtime import default_partitions
 
-VALUE = ("table_name", "position", "value")
+PACK = ("table_name", "position", "pack")
+KINDS = {"whole": pa.int64(), "number": pa.float64(), "text": pa.string()}  # a value is in one of them
+PACKS = 1024  # for each column
 BLOCK_BYTES = 32 << 20  # rows whose values are counted together
 CELLS_PER_TASK = 4_000_000  # cells whose values one task adds up, all different at worst
 PROFILE_COLUMNS = ("ordinal", "table_name", "column_name", "position", "unique_count", "missing_values", "percentage")
@@ -61,10 +65,19 @@ def value_rows(table: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.inline(cells))
 
 
+def packs_of(values: pa.Array) -> np.ndarray:
+    """The pack of each value; equal values have the same one everywhere."""
+    plain = values.fill_null("" if pa.types.is_string(values.type) else 0).to_numpy(zero_copy_only=False)
+    if pa.types.is_floating(values.type):
+        plain = np.where(np.isnan(plain), np.nan, plain + 0.0)  # one NaN and one zero
+    return (pd.util.hash_array(plain, categorize=False) % PACKS).astype(np.uint16)
+
+
 def value_counts(table: str, df: DataFrame) -> DataFrame:
-    """(table_name, position, value, n): how often each value of each column
-    occurs, null included.  A value comes once for each block of rows that has
-    it, so the counts of equal values are still to be added up."""
+    """(table_name, position, pack, whole, number, text, n): lists of the
+    values of each column and of how often they occur, null included.  A value
+    comes once for each block of rows that has it, so the counts of equal values
+    are still to be added up."""
     whole = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
     def plain(name: str) -> Column:
@@ -73,20 +86,24 @@ def value_counts(table: str, df: DataFrame) -> DataFrame:
             return F.col(f"`{name}`").cast("long")
         return F.col(f"`{name}`") if isinstance(kind, T.DoubleType) else value_text(df, name)
 
-    kinds = {"whole": pa.int64(), "number": pa.float64(), "text": pa.string()}
     block_bytes = BLOCK_BYTES
 
     def counted(block: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, column in enumerate(pa.Table.from_batches(block).columns):
             found = column.value_counts()
-            values = {k: found.field(0) if found.field(0).type == t else pa.nulls(len(found), t) for k, t in kinds.items()}
-            position = pa.repeat(pa.scalar(i + 1, pa.int32()), len(found))
-            yield pa.RecordBatch.from_pydict({"position": position, **values, "n": found.field(1)})
+            packs = packs_of(found.field(0))
+            order = np.argsort(packs, kind="stable")
+            used, starts = np.unique(packs[order], return_index=True)
+            ends = pa.array([*starts, len(order)], pa.int32())
+            values, n = found.field(0).take(pa.array(order)), found.field(1).take(pa.array(order)).cast(pa.int32())
+            lists = {k: pa.ListArray.from_arrays(ends, values) if values.type == t else pa.nulls(len(used), pa.list_(t)) for k, t in KINDS.items()}
+            position = pa.repeat(pa.scalar(i + 1, pa.int32()), len(used))
+            yield pa.RecordBatch.from_pydict({"position": position, "pack": pa.array(used, pa.int32()), **lists, "n": pa.ListArray.from_arrays(ends, n)})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
         for batch in batches:
-            block.append(batch)
+            block.append(pa.RecordBatch.from_struct_array(batch.column(0)))
             size += batch.nbytes
             if size >= block_bytes:
                 yield from counted(block)
@@ -94,10 +111,12 @@ def value_counts(table: str, df: DataFrame) -> DataFrame:
         if block:
             yield from counted(block)
 
-    cells = df.select(*[plain(c).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    found = cells.mapInArrow(count, "position int, whole long, number double, text string, n long")
-    value = F.coalesce("text", F.col("whole").cast("string"), value_text(found, "number"))
-    return found.select(F.lit(table).alias("table_name"), "position", value.alias("value"), "n")
+    # As one column: with a new name for each, planning a filter over many columns takes time exponential in their number.
+    cells = df.select(F.struct(*[plain(c).alias(f"c{i}") for i, c in enumerate(df.columns)]).alias("cells"))
+    found = cells.mapInArrow(
+        count, "position int, pack int, whole array<long>, number array<double>, text array<string>, n array<int>"
+    )
+    return found.select(F.lit(table).alias("table_name"), "*")
 
 
 def cell_count(tables: Mapping[str, DataFrame]) -> int:
@@ -107,8 +126,19 @@ def cell_count(tables: Mapping[str, DataFrame]) -> int:
 
 
 def dealt_by_value(values: DataFrame, cells: int) -> DataFrame:
-    """Rows with equal ``VALUE`` in one task, and more tasks for more cells."""
-    return values.repartition(max(default_partitions(values.sparkSession), -(-cells // CELLS_PER_TASK)), *VALUE)
+    """Equal values in one task, and more tasks for more cells."""
+    return values.repartition(max(default_partitions(values.sparkSession), -(-cells // CELLS_PER_TASK)), *PACK)
+
+
+def value_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, position, value, n) with one row for each value of each
+    column, as text, null included."""
+    counted = reduce(DataFrame.unionByName, [value_counts(t, df) for t, df in tables.items()])
+    packed = dealt_by_value(counted, cell_count(tables)).select("*", F.posexplode("n").alias("_at", "_n"))
+    single = packed.select(*PACK, *[F.get(k, F.col("_at")).alias(k) for k in KINDS], "_n")
+    totals = single.groupBy(*PACK, *KINDS).agg(F.sum("_n").alias("n"))
+    value = F.coalesce("text", F.col("whole").cast("string"), value_text(totals, "number"))
+    return totals.select("table_name", "position", value.alias("value"), "n")
 
 
 def column_counts(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
@@ -116,12 +146,10 @@ def column_counts(tables: Mapping[str, DataFrame], distinct: bool = True) -> Dat
     column that has rows; ``rows`` is the table's row count, taken from the
     same pass.  ``unique_count`` is null when ``distinct`` is off."""
     if distinct:
-        values = reduce(DataFrame.unionByName, [value_counts(t, df) for t, df in tables.items()])
-        per_value = dealt_by_value(values, cell_count(tables)).groupBy(*VALUE).agg(F.sum("n").alias("_n"))
-        return per_value.groupBy("table_name", "position").agg(
+        return value_totals(tables).groupBy("table_name", "position").agg(
             F.count(F.lit(1)).alias("unique_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("missing_values"),
-            F.sum("_n").cast("long").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("missing_values"),
+            F.sum("n").cast("long").alias("rows"),
         )
     parts = []
     for t, df in tables.items():

@@ -63,6 +63,22 @@ def test_more_cells_are_dealt_over_more_tasks(spark, monkeypatch):
     assert got == {1: (1000, 0, 1000), 2: (3, 334, 1000)}
 
 
+def test_many_values_are_dealt_in_few_rows(spark):
+    """Equal numbers meet also where only one of their blocks has nulls."""
+    whole = spark.range(20_000).selectExpr("id", "if(id = 7, null, id % 5000) as n", "if(id % 2 = 0, 0.0D, -0.0D) as zero").coalesce(1)
+    assert P.value_counts("t", whole).count() <= 3 * P.PACKS
+    both = whole.union(whole.where("id != 7"))
+    got = {r.position: (r.unique_count, r.missing_values, r.rows) for r in P.column_counts({"t": both}).collect()}
+    assert got == {1: (20_000, 0, 39_999), 2: (5_001, 1, 39_999), 3: (1, 0, 39_999)}
+
+
+def test_a_filter_over_many_columns_is_planned_soon(spark):
+    rows = spark.range(100).select(*[(F.col("id") + i).alias(f"x{i}") for i in range(40)])
+    stored = spark.createDataFrame(rows.collect(), rows.schema)
+    chosen = stored.where(F.pmod(F.xxhash64(*stored.columns), F.lit(2)) < 2)
+    assert {r.unique_count for r in P.profile_tables(spark, {"t": chosen}).collect()} == {100}
+
+
 def test_one_null_in_32_rows_rounds_half_up(spark):
     df = spark.createDataFrame([(None,)] + [("v",)] * 31, "a string")
     row = P.profile_tables(spark, {"t": df}).collect()[0]
