@@ -58,13 +58,6 @@ def schema_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     return spark.createDataFrame(rows, schema)
 
 
-def value_rows(table: str, df: DataFrame) -> DataFrame:
-    cells = F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), value_text(df, c).alias("value")) for i, c in enumerate(df.columns)
-    ])
-    return df.select(F.lit(table).alias("table_name"), F.inline(cells))
-
-
 def packs_of(values: pa.Array) -> np.ndarray:
     """The pack of each value; equal values have the same one everywhere."""
     plain = values.fill_null("" if pa.types.is_string(values.type) else 0).to_numpy(zero_copy_only=False)

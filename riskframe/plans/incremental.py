@@ -8,7 +8,7 @@ to its own size and is recorded, so applying it again changes nothing.
   rows) and adds them to the log; the newest row of an applicant counts.  A
   touched applicant's features depend on all of its credit rows, so those keys
   are recomputed from the full tables, restricted to them by semi-joins.
-* ``apply_profile_batch`` logs the values of the batch and marks those that no
+* ``apply_profile_batch`` logs the values of the batch and counts those that no
   earlier batch had.  Earlier values are looked up, never written again, and
   each column's counts are kept beside them, so that the profile needs only the
   counts.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import features as FT
 from riskframe.operators import profile as P
 from riskframe.operators.history import KEY, restrict_to_keys
-from riskframe.sources.logged import LoggedTable, newest
+from riskframe.sources.logged import VERSION, LoggedTable, newest
 
 FEATURE_COLUMNS = (*FT.COMPACT_FEATURES, FT.LABEL, KEY)
 VALUE = ["table_name", "position", "value"]
@@ -55,21 +55,18 @@ def refresh_feature_table(
     return newest(table.rows(), [KEY])
 
 
-def batch_values(tables: Mapping[str, DataFrame], known: DataFrame | None) -> DataFrame:
-    """(table_name, position, value, n, new): how often each value of each
-    column occurs, null included, and whether it is not among ``known``."""
-    values = None
-    for t, df in tables.items():
-        v = P.value_rows(t, df)
-        values = v if values is None else values.unionByName(v)
-    counts = values.groupBy(*VALUE).agg(F.count(F.lit(1)).alias("n"))
-    if known is None:
-        return counts.withColumn("new", F.lit(True))
-    same = lambda x, y: (x.table_name == y.table_name) & (x.position == y.position) & x.value.eqNullSafe(y.value)
-    # A small batch is sent to the tasks that read the known values, which stay where they are.
-    asked = counts.select(*VALUE)
-    found = known.where("new").select(*VALUE).alias("k").join(asked, same(known, asked), "left_semi").withColumn("old", F.lit(True))
-    return counts.join(found, same(counts, found), "left").select(counts["*"], F.col("old").isNull().alias("new"))
+def batch_counts(own: DataFrame, earlier: DataFrame) -> DataFrame:
+    """(table_name, position, unique_count, missing_values, rows) of a batch
+    with the values ``own``; ``unique_count`` leaves out ``earlier`` values."""
+    column = ["table_name", "position"]
+    missing = F.when(F.col("value").isNull(), F.col("n")).otherwise(0)
+    counts = own.groupBy(*column).agg(F.count(F.lit(1)).alias("all"), F.sum(missing).alias("missing_values"), F.sum("n").alias("rows"))
+    # A small batch is sent to the tasks that read the earlier values, which stay where they are.
+    e, o = earlier.select(*VALUE).alias("e"), own.select(*VALUE).alias("o")
+    same = [F.col(f"e.{c}").eqNullSafe(F.col(f"o.{c}")) if c == "value" else F.col(f"e.{c}") == F.col(f"o.{c}") for c in VALUE]
+    known = e.join(o, same, "left_semi").distinct().groupBy(*column).agg(F.count(F.lit(1)).alias("known"))
+    unique = F.col("all") - F.coalesce("known", F.lit(0))
+    return counts.join(known, column, "left").select(*column, unique.alias("unique_count"), "missing_values", "rows")
 
 
 def profile_from_counts(counts: DataFrame) -> DataFrame:
@@ -88,12 +85,10 @@ def apply_profile_batch(
     state under ``root`` and return the ranked profile of all rows so far."""
     values, counts = LoggedTable(spark, f"{root}/values"), LoggedTable(spark, f"{root}/counts")
     if not values.has_batch(batch_id):
-        values.append(batch_values(tables, values.rows()), batch_id)
+        values.append(P.value_totals(tables), batch_id)
     if not counts.has_batch(batch_id):  # they follow from the stored values, also after a stop in between
-        missing = F.when(F.col("value").isNull(), F.col("n")).otherwise(0)
-        own = values.rows(batch_id).groupBy("table_name", "position").agg(
-            F.count_if("new").alias("unique_count"), F.sum(missing).alias("missing_values"), F.sum("n").alias("rows")
-        )
+        version = values.version(batch_id)
+        own = batch_counts(values.rows(batch_id), values.rows().where(F.col(VERSION) < version))
         # Columns of a table without rows are known too.
         counts.append(P.schema_columns(spark, tables).join(own, ["table_name", "position"], "left").fillna(0).coalesce(1), batch_id)
     return profile_from_counts(counts.rows())

@@ -54,6 +54,10 @@ class LoggedTable:
     def has_batch(self, batch_id: str) -> bool:
         return not self._applied().where(F.col("batch_id") == batch_id).isEmpty()
 
+    def version(self, batch_id: str) -> int:
+        """The place of an applied batch in the log."""
+        return self._applied().where(F.col("batch_id") == batch_id).agg(F.min(VERSION)).head()[0]
+
     def live(self) -> list:
         """What readers need: the latest snapshot and the batches after it."""
         applied = self._applied()

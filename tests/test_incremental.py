@@ -113,6 +113,13 @@ def test_a_small_batch_writes_only_its_own_rows(spark):
     assert before.items() <= files(root).items() and spark.read.parquet(*new).count() == 1
 
 
+def test_a_value_of_several_batches_counts_once(spark):
+    root = _scratch()
+    for i, values in enumerate([["a", None, "b"], ["a", None, "c"], ["a", None, "c", "d"]]):
+        profile = apply_profile_batch(spark, root, {"t": spark.createDataFrame([(v,) for v in values], "note string")}, f"b{i}")
+    assert [(r.unique_count, r.missing_values, r.percentage) for r in profile.collect()] == [(5, 3, 30.0)]
+
+
 def test_snapshots_replace_the_batches_before(spark, monkeypatch):
     monkeypatch.setattr(logged, "SNAPSHOT_AFTER", 2)
     table, scans = logged.LoggedTable(spark, _scratch()), []
